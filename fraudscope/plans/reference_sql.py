@@ -316,3 +316,110 @@ FROM h JOIN c ON h.period >= c.cut JOIN pr ON pr.cut = c.cut
 LEFT JOIN lc ON lc.cut = c.cut AND lc.destination_account = h.destination_account
 WHERE h.operation = 'op_03'
 """)
+
+# Validation rows of every cut with both learners' scores (0 without a score).
+_SCORED_VALIDATION = """
+, c AS (SELECT * FROM (VALUES (75), (85), (95)) c(cut)),
+fs AS (SELECT DISTINCT ON (cut, id) cut, id, score_a, score_b FROM fold_scores),
+sv AS (SELECT c.cut, h.id, h.fraud_flag, coalesce(fs.score_a, 0) AS score_a, coalesce(fs.score_b, 0) AS score_b
+       FROM h JOIN c ON h.period >= c.cut LEFT JOIN fs ON fs.cut = c.cut AND fs.id = h.id)
+"""
+
+
+def _ap(scored: str, groups: str) -> str:
+    """Step-wise average precision of `scored(groups..., score, fraud_flag)` per group."""
+    return f"""
+, per AS (SELECT {groups}, score, count(*) AS n, sum(fraud_flag) AS tp FROM {scored} GROUP BY {groups}, score),
+run AS (SELECT *, sum(n) OVER w AS cn, sum(tp) OVER w AS ctp, sum(tp) OVER (PARTITION BY {groups}) AS p
+        FROM per WINDOW w AS (PARTITION BY {groups} ORDER BY score DESC ROWS UNBOUNDED PRECEDING)),
+ap AS (SELECT {groups}, sum(n)::BIGINT AS n_rows, sum(tp)::BIGINT AS n_frauds,
+              CASE WHEN sum(tp) > 0 THEN sum(tp / p * (ctp / cn)) END AS ap FROM run GROUP BY {groups})
+"""
+
+
+AVERAGE_PRECISION = _with(_SCORED_VALIDATION + """
+, lv AS (SELECT cut, 'a' AS learner, score_a AS score, fraud_flag FROM sv
+         UNION ALL SELECT cut, 'b', score_b, fraud_flag FROM sv)
+""" + _ap("lv", "cut, learner") + "SELECT cut, learner, n_rows, n_frauds, ap FROM ap")
+
+SCATTER_SCORES = _with(_SCORED_VALIDATION + """
+SELECT cut, id, fraud_flag, CASE WHEN score_a < 0 THEN 0 WHEN score_a > 1 THEN 1 ELSE score_a END AS target FROM sv
+""")
+
+_BLEND = _SCORED_VALIDATION + """
+, bl AS (SELECT cut, w.w, w.w * score_a + (1.0 - w.w) * score_b AS score, fraud_flag
+         FROM sv, (VALUES (0.0::DOUBLE), (0.1::DOUBLE), (0.2::DOUBLE), (0.3::DOUBLE), (0.4::DOUBLE), (0.5::DOUBLE)) w(w))
+""" + _ap("bl", "cut, w") + """
+, best AS (SELECT cut, w, ap, row_number() OVER (PARTITION BY cut ORDER BY ap DESC NULLS LAST, w) AS rk FROM ap),
+blend AS (SELECT cut, CASE WHEN coalesce(ap, 0) > 0 THEN w ELSE 0.5 END AS best_weight,
+                 CASE WHEN coalesce(ap, 0) > 0 THEN ap ELSE 0 END AS best_ap FROM best WHERE rk = 1)
+"""
+
+BLEND_WEIGHT_SEARCH = _with(_BLEND + "SELECT cut, best_weight, best_ap FROM blend")
+
+# The patience rule over logged stop-window curves (100 counts without a strict gain).
+_EARLY_STOP = """
+, m AS (SELECT *, max(stop_ap) OVER (PARTITION BY cut, learner ORDER BY trees
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev FROM stop_curves),
+r AS (SELECT *, max(CASE WHEN prev IS NULL OR stop_ap > prev THEN trees END)
+               OVER (PARTITION BY cut, learner ORDER BY trees ROWS UNBOUNDED PRECEDING) AS best,
+               max(trees) OVER (PARTITION BY cut, learner) AS last FROM m),
+e AS (SELECT cut, learner, min(trees) AS end_t FROM r WHERE trees - best >= 100 OR trees = last GROUP BY cut, learner),
+es AS (SELECT r.cut, r.learner, r.best AS best_trees FROM r JOIN e ON r.cut = e.cut AND r.learner = e.learner
+       AND r.trees = e.end_t),
+stops AS (SELECT es.cut, es.learner, es.best_trees, s.stop_ap FROM es JOIN stop_curves s
+          ON s.cut = es.cut AND s.learner = es.learner AND s.trees = es.best_trees)
+"""
+
+EARLY_STOP_FROM_CURVES = "WITH x AS (SELECT 1)" + _EARLY_STOP + "SELECT cut, learner, best_trees, stop_ap FROM stops"
+
+BACKTEST_SUMMARY = _with(_BLEND + _EARLY_STOP + """
+SELECT (SELECT avg(best_ap) FROM blend) AS mean_ap, (SELECT avg(best_weight) FROM blend) AS mean_weight,
+       (SELECT greatest(50, floor(1.3 * median(best_trees)))::INT FROM stops WHERE learner = 'a') AS trees_a,
+       (SELECT greatest(50, floor(1.3 * median(best_trees)))::INT FROM stops WHERE learner = 'b') AS trees_b
+""")
+
+BLEND_SCORES = _with(_BLEND + """
+, mw AS (SELECT avg(best_weight) AS w FROM blend)
+SELECT cut, id, w * score_a + (1.0 - w) * score_b AS p FROM fold_scores, mw
+""")
+
+QUALITY_GATE = _with(_BLEND + """
+SELECT avg(best_ap) AS mean_ap, 0.361::DOUBLE AS bar, coalesce(avg(best_ap) >= 0.361, false) AS publish FROM blend
+""")
+
+SCORE_SUMMARY = """
+WITH l AS (SELECT cut, 'a' AS learner, score_a AS score FROM fold_scores
+           UNION ALL SELECT cut, 'b', score_b FROM fold_scores)
+SELECT cut, learner, count(*) AS n_scored, avg(score) AS mean_score, max(score) AS max_score,
+       avg(CASE WHEN score > 0.5 THEN 1.0 ELSE 0.0 END)::DOUBLE AS share_above_half
+FROM l GROUP BY cut, learner
+"""
+
+VALIDATE_SCORES = """
+WITH s AS (SELECT id, target FROM draft_scores), tm AS (SELECT id FROM score_template)
+SELECT 'row_count' AS "check", abs((SELECT count(*) FROM s) - (SELECT count(*) FROM tm))::BIGINT AS violations
+UNION ALL SELECT 'columns', 0
+UNION ALL SELECT 'duplicate_ids', (SELECT count(*) - count(DISTINCT id) FROM s)
+UNION ALL SELECT 'null_scores', (SELECT count(*) FROM s WHERE target IS NULL)
+UNION ALL SELECT 'out_of_range', (SELECT count(*) FROM s WHERE target < 0 OR target > 1)
+UNION ALL SELECT 'missing_ids', (SELECT count(*) FROM (SELECT DISTINCT id FROM tm) WHERE id NOT IN (SELECT id FROM s))
+UNION ALL SELECT 'extra_ids', (SELECT count(*) FROM (SELECT DISTINCT id FROM s) WHERE id NOT IN (SELECT id FROM tm))
+"""
+
+SCORED_OPERATION_COUNTS = """
+SELECT lower(trim(t.operation)) AS operation, count(*) AS n
+FROM draft_scores d JOIN ledger_test t USING (id) WHERE d.target > 0 GROUP BY 1
+"""
+
+FOLD_RECEIVER_RATE_AP = _with("""
+, c AS (SELECT * FROM (VALUES (75), (85), (95)) c(cut)),
+fit AS (SELECT c.cut, h.* FROM h, c WHERE h.period < c.cut - 15 AND operation = 'op_03'),
+pr AS (SELECT cut, avg(fraud_flag)::DOUBLE AS prior FROM fit GROUP BY cut),
+lc AS (SELECT cut, destination_account, sum(fraud_flag) AS k, count(*) AS n FROM fit GROUP BY cut, destination_account),
+sc AS (SELECT c.cut, h.fraud_flag,
+              CASE WHEN h.operation = 'op_03' THEN (coalesce(lc.k, 0) + 10 * pr.prior) / (coalesce(lc.n, 0) + 10)
+                   ELSE 0 END AS score
+       FROM h JOIN c ON h.period >= c.cut JOIN pr ON pr.cut = c.cut
+       LEFT JOIN lc ON lc.cut = c.cut AND lc.destination_account = h.destination_account)
+""" + _ap("sc", "cut") + "SELECT cut, n_rows AS valid_rows, n_frauds AS valid_frauds, ap FROM ap")
