@@ -423,3 +423,49 @@ sc AS (SELECT c.cut, h.fraud_flag,
        FROM h JOIN c ON h.period >= c.cut JOIN pr ON pr.cut = c.cut
        LEFT JOIN lc ON lc.cut = c.cut AND lc.destination_account = h.destination_account)
 """ + _ap("sc", "cut") + "SELECT cut, n_rows AS valid_rows, n_frauds AS valid_frauds, ap FROM ap")
+
+# The clean live feed: the first arrival of every id, kept when usable.
+_CLEAN_FEED = """
+, fa AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at) AS rn
+                                     FROM ledger_feed) WHERE rn = 1),
+cf AS (SELECT id, period, lower(trim(operation)) AS operation, amount, origin_account, origin_balance_before,
+              origin_balance_after, destination_account, destination_balance_before, destination_balance_after,
+              received_at,
+              (epoch_us(received_at) / 1e6 - (epoch(TIMESTAMPTZ '2026-01-01 00:00:00+00') + (period + 1) * 21600))
+                / 3600.0 AS hours_late
+       FROM fa WHERE period IS NOT NULL AND origin_account IS NOT NULL AND destination_account IS NOT NULL
+         AND lower(trim(operation)) IN ('op_01', 'op_02', 'op_03', 'op_04', 'op_05'))
+"""
+
+STREAM_FEED_INGEST = _with(_CLEAN_FEED + """
+SELECT id, period, operation, amount, origin_account, origin_balance_before, origin_balance_after,
+       destination_account, destination_balance_before, destination_balance_after, received_at FROM cf
+""")
+
+STREAM_SCORE_FEED = _with(_RATE + _CLEAN_FEED + """
+SELECT cf.id, cf.received_at, CASE WHEN cf.operation = 'op_03'
+       THEN (coalesce(lc.c, 0) + 10 * prior) / (coalesce(lc.n, 0) + 10) ELSE 0 END AS target
+FROM cf LEFT JOIN lc USING (destination_account), pr
+""")
+
+STREAM_LATE_ROWS = _with(_CLEAN_FEED + "SELECT id, period, received_at, hours_late FROM cf WHERE hours_late > 24")
+
+STREAM_SENDER_BURST = _with(_CLEAN_FEED + """
+, ot AS (SELECT id, origin_account, period FROM cf WHERE operation = 'op_03' AND hours_late <= 24)
+SELECT a.id, a.origin_account, a.period, count(*) AS burst_n
+FROM ot a JOIN ot b ON a.origin_account = b.origin_account AND b.period BETWEEN a.period - 4 AND a.period
+GROUP BY a.id, a.origin_account, a.period
+""")
+
+STREAM_RECEIVER_PERIOD_COUNTS = _with(_CLEAN_FEED + """
+SELECT destination_account, period, count(*) AS n_rows, count(*) FILTER (WHERE operation = 'op_03') AS n_op03,
+       coalesce(sum(amount), 0) AS amount_sum
+FROM cf WHERE hours_late <= 24 GROUP BY destination_account, period
+""")
+
+PROFILE_UPSERT = _with(_CLEAN_FEED + f"""
+, al AS (SELECT destination_account, amount FROM h UNION ALL SELECT destination_account, amount FROM cf)
+SELECT destination_account, count(amount) AS dest_all_n, coalesce(sum(amount), 0) AS dest_all_sum,
+       coalesce(sum(amount * amount), 0) AS dest_all_sumsq, avg(amount) AS dest_all_mean, {_std('amount')} AS dest_all_std
+FROM al GROUP BY destination_account
+""")
