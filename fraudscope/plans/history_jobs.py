@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudscope.config import DEFAULT, RiskConfig
+from fraudscope.operators import approx as A
 from fraudscope.operators import evaluation as E
 from fraudscope.operators import profiles as P
 from fraudscope.plans.context import LedgerData
@@ -182,3 +183,18 @@ def class_weights(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT) -
     fit = E.fold_roles(data.risk_history.select("id", "period", "fraud_flag"), cfg).where(F.col("role") == "fit")
     return E.class_weights(fit.select("cut", "id", "fraud_flag"), ["cut"]).select(
         F.col("cut").cast("int"), "id", "fraud_flag", "weight")
+
+
+def approx_history_median(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
+    """The history's median amount from a quantile sketch, within the configured rank error."""
+    return A.approx_median(LedgerData(spark, folder, cfg).history, cfg)
+
+
+def approx_origin_q75(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
+    """Each sender's upper quartile of clean amounts from a quantile sketch."""
+    return A.approx_origin_q75(LedgerData(spark, folder, cfg).history, cfg)
+
+
+def approx_counterparty_degree(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
+    """Distinct counterparties per account and role from HyperLogLog++ sketches."""
+    return A.approx_counterparty_degree(LedgerData(spark, folder, cfg).history, cfg)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fraudscope.config import DEFAULT, RiskConfig
 from fraudscope.operators import encoding
+from fraudscope.operators import approx as A
 from fraudscope.operators import evaluation as E
 from fraudscope.operators import profiles as P
 from fraudscope.operators import publish as U
@@ -177,3 +178,11 @@ def fold_receiver_rate_ap(spark: SparkSession, folder: str, cfg: RiskConfig = DE
     ap = E.average_precision(scored, ["cut"])
     return ap.select(F.col("cut").cast("int"), F.col("n_rows").alias("valid_rows"),
                      F.col("n_frauds").alias("valid_frauds"), "ap")
+
+
+def approx_average_precision(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
+    """Each fold's learner AP from score histograms, within 0.005 of the exact value."""
+    data = LedgerData(spark, folder, cfg)
+    long = E.learner_scores(_scored_validation(data))
+    return A.approx_average_precision(long, ["cut", "learner"], cfg.approx_ap_buckets).select(
+        F.col("cut").cast("int"), "learner", "n_rows", "n_frauds", "ap_approx")
