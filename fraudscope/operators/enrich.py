@@ -156,3 +156,25 @@ def novelty_flags() -> list[Column]:
         F.when(F.col("_sender_has_clean"), 0).otherwise(1).alias("orig_no_clean_hist"),
         F.when(F.col("_receiver_has_clean"), 0).otherwise(1).alias("dest_no_clean_hist"),
     ]
+
+
+SNAPSHOT_TABLES = ("origin", "receiver", "pair", "scalars")
+
+
+def store_snapshot(snap: ProfileSnapshot, path: str) -> dict[str, str]:
+    """Write each profile table of a snapshot as parquet under `path`, replacing old copies.
+
+    Profiles are written by their key's hash partitioning as Spark produced them; each
+    table is a separate write, so a lost executor only redoes the tasks of that write.
+    """
+    written = {}
+    for name in SNAPSHOT_TABLES:
+        target = f"{path.rstrip('/')}/{name}"
+        getattr(snap, name).write.mode("overwrite").parquet(target)
+        written[name] = target
+    return written
+
+
+def load_snapshot(spark, path: str) -> ProfileSnapshot:
+    """A snapshot read back from `store_snapshot`'s tables, for enriching later batches."""
+    return ProfileSnapshot(*(spark.read.parquet(f"{path.rstrip('/')}/{name}") for name in SNAPSHOT_TABLES))

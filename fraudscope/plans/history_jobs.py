@@ -13,6 +13,7 @@ from fraudscope.config import DEFAULT, RiskConfig
 from fraudscope.operators import approx as A
 from fraudscope.operators import evaluation as E
 from fraudscope.operators import profiles as P
+from fraudscope.operators.enrich import load_snapshot, store_snapshot
 from fraudscope.plans.context import LedgerData
 from fraudscope.session import output_path
 from fraudscope.sources import ledger
@@ -198,3 +199,23 @@ def approx_origin_q75(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAUL
 def approx_counterparty_degree(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """Distinct counterparties per account and role from HyperLogLog++ sketches."""
     return A.approx_counterparty_degree(LedgerData(spark, folder, cfg).history, cfg)
+
+
+def profile_snapshot_store(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT,
+                           path: str | None = None) -> DataFrame:
+    """Store every sender, receiver and pair profile and the history scalars as tables.
+
+    Later batches enrich from these tables (`load_snapshot`) instead of rereading and
+    re-aggregating the history. Returns one row per stored table: its name, folder and
+    row count, read back from what was written.
+    """
+    target = path or output_path(spark, "profile_snapshot_store", folder)
+    written = store_snapshot(LedgerData(spark, folder, cfg).snapshot, target)
+    stored = load_snapshot(spark, target)
+    parts = [getattr(stored, name).groupBy().count().select(
+        F.lit(name).alias("table"), F.lit(location).alias("path"), F.col("count").alias("rows"))
+        for name, location in written.items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
