@@ -1,6 +1,6 @@
 """Line-first cleaning: drop lines that break a rule, then reject documents that lose too much text.
 
-Rules per line: it must end like a sentence, must not be a list of links or table cells,
+Rules per line: it must end like a sentence (or hold at least two that do), must not be a list of links or table cells,
 and must not be a known boilerplate phrase. Each document is judged alone, so nothing is shuffled.
 """
 
@@ -24,6 +24,7 @@ DECORATION = re.compile(rb"[#*$%&]{2,}|!{2,}")
 BOILERPLATE = re.compile(
     rb"\b(all rights reserved|privacy policy|terms of (use|service)|cookie|javascript|subscribe|sign in|log in"
     rb"|licensed under|is licensed|copyright)\b", re.IGNORECASE)
+INNER_END = re.compile(rb"[.!?] ")
 SYMBOLS = np.zeros(256, dtype=bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
 
@@ -39,7 +40,7 @@ def line_fails(line: bytes) -> bool:
     """Whether a line with words breaks a rule."""
     words = line.count(b" ") + 1
     end = line.rstrip().rstrip(CLOSERS)
-    if not end.endswith(SENTENCE_ENDS):
+    if not end.endswith(SENTENCE_ENDS) and len(INNER_END.findall(line)) < 2:
         return True
     if len(SEPARATORS.findall(line)) * 4 >= words and SEPARATORS.search(line):
         return True
