@@ -80,11 +80,11 @@ def fit(examples: list[tuple[np.ndarray, np.ndarray]], labels: list[int], epochs
     return weights(np.arange(len(z)))
 
 
-def train(labelled: DataFrame, train_docs: int = TRAIN_DOCS) -> np.ndarray:
-    """Weights fitted on `labelled` (doc_id, text, quality), on at most `train_docs` of its rows.
+def train(docs: DataFrame, marks: DataFrame, train_docs: int = TRAIN_DOCS) -> np.ndarray:
+    """Weights fitted on the documents that `marks` (doc_id, quality) labels, on at most `train_docs` labels.
 
-    The rows are those with the smallest hash of doc_id and text, so every run takes the
-    same. Without labelled rows all weights are zero and every score is 0.5.
+    The labels with the smallest hash of doc_id are taken, so every run takes the same.
+    Only their texts move. Without labelled rows all weights are zero and every score is 0.5.
     """
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples, labels = [], []
@@ -94,9 +94,10 @@ def train(labelled: DataFrame, train_docs: int = TRAIN_DOCS) -> np.ndarray:
             labels.extend(batch.column(1).to_pylist())
         yield pa.RecordBatch.from_pydict({"weights": [fit(examples, labels).astype(np.float32).tobytes()]})
 
-    chosen = (labelled.where("quality is not null").withColumn("turn", F.xxhash64("doc_id", "text"))
-              .orderBy("turn").limit(train_docs).select("text", F.col("quality").cast("int").alias("quality"), "turn"))
-    fitted = chosen.repartition(1).sortWithinPartitions("turn").select("text", "quality").mapInArrow(learn, "weights binary").head()
+    chosen = (marks.where("quality is not null").withColumn("turn", F.xxhash64("doc_id"))
+              .orderBy("turn", "doc_id").limit(train_docs).select("doc_id", F.col("quality").cast("int").alias("quality"), "turn"))
+    fitted = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").repartition(1).sortWithinPartitions("turn", "text")
+              .select("text", "quality").mapInArrow(learn, "weights binary").head())
     return np.frombuffer(fitted[0], dtype=np.float32).astype(np.float64) if fitted else np.zeros((1 << BITS) + 1)
 
 
@@ -128,7 +129,6 @@ def classify(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> Data
     Learns from labelled documents outside the held-out fifth. A document with several labels takes the lowest.
     """
     marks = labels.where("doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    labelled = docs.where(~held_out(5, 0)).select("doc_id", "text").join(marks, "doc_id")
-    scored = score(docs, train(labelled))
+    scored = score(docs, train(docs, marks.where(~held_out(5, 0))))
     return scored.select("doc_id", "text_hash", held_out(5, 0).alias("held_out"), "score",
                          (F.col("score") >= threshold).cast("int").alias("predicted"))
