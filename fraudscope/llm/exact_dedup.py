@@ -119,8 +119,9 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     early = F.coalesce(F.col("doc_id") <= middle, F.lit(False))
     groups = keep(merge(rows.where(early), rows.where(~early)), "digest-groups")
     again = F.row_number().over(Window.partitionBy("digest", "doc_id").orderBy("text_hash"))
+    rows = keep(rows.withColumn("again", again), "digests-numbered")
     winner = F.col("doc_id").eqNullSafe(F.col("keep_id"))
-    return (rows.join(groups, "digest").withColumn("again", again)
+    return (rows.join(groups, "digest")
             .select("doc_id", "keep_id", F.col("copies").alias("group_size"), (winner & (F.col("again") == 1)).alias("kept"),
                     F.col("digest").alias("text_sha256"), "text_hash", (winner & (F.col("again") > 1)).alias("spare")))
 
