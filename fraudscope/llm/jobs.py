@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fraudscope.llm import bpe, exact_dedup, mixing, ppm, quality_classifier, quality_rules
 
-from fraudscope.llm import exact_dedup, mixing, quality_classifier, quality_rules
+# The default tokenizer, in the folder that TOKENIZER_DIR names.
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,3 +38,15 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def line_cleaning(spark: SparkSession, folder: str) -> DataFrame:
     """Text counts of every document and whether it survives line-first cleaning."""
     return quality_rules.clean_lines(read_table(spark, folder, "documents"), with_text=False).drop("cleaned")
+
+
+def document_tokens(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
+    """Every text as byte-level BPE tokens, and decoded again, as digests. `ranks` is the path of the rank file."""
+    tokens = bpe.read_ranks(ranks or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
+    return bpe.encode(read_table(spark, folder, "documents"), tokens, digests=True)
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every text under a byte context model and a word model, learnt from six sevenths of the documents."""
+    fold = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    return ppm.score_texts(read_table(spark, folder, "documents"), fold)

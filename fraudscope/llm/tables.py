@@ -34,7 +34,7 @@ def keep(df: DataFrame, label: str = "step") -> DataFrame:
     return spark.read.schema(df.schema).parquet(name)
 
 
-def sized(df: DataFrame) -> DataFrame:
+def sized(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     """Mark a table made by `keep` for broadcast if its files are small enough, else leave it to a shuffle join."""
     spark = df.sparkSession
     files = df.inputFiles()
@@ -42,7 +42,7 @@ def sized(df: DataFrame) -> DataFrame:
         return F.broadcast(df)
     folder = _path(spark, files[0]).getParent()
     size = folder.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(folder).getLength()
-    return F.broadcast(df) if size <= BROADCAST_BYTES else df
+    return F.broadcast(df) if size <= limit else df
 
 
 def text_or_empty(column: str = "text") -> Column:
