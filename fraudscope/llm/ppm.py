@@ -169,9 +169,10 @@ def build_trie(table: pd.DataFrame) -> Trie:
     parent = np.zeros(len(nodes), dtype=np.int64)
     parent[of[deeper]] = of[lower]
     kinds_on = np.where(nodes >> np.uint64(56) > 0, kinds[parent] - kinds, 0)
-    rest = np.log10(np.maximum(totals[parent] - ruled_out + kinds_on, 1))
+    # A byte seen n times gets 2n - 1 parts of twice the total; each kind of byte leaves one part to the escape.
+    rest = np.log10(np.maximum(2 * (totals[parent] - ruled_out), 1))
     root = kinds[0] if len(nodes) else 0
-    return Trie(entries, np.log10(n / (total + kinds[of])), np.log10(n), nodes, np.log10(kinds / (totals + kinds)), rest,
+    return Trie(entries, np.log10((2 * n - 1) / (2 * total)), np.log10(2 * n - 1), nodes, np.log10(kinds / (2 * totals)), rest,
                 np.where(kinds_on > 0, np.log10(np.maximum(kinds_on, 1)) - rest, 0.0), -float(np.log10(max(1.0, SYMBOLS - root))))
 
 
