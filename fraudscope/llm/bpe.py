@@ -36,6 +36,11 @@ def read_ranks(path: str) -> list[bytes]:
     return [ranks[k] for k in range(len(ranks))]
 
 
+def id_type(tokens: list[bytes]) -> np.dtype:
+    """Two bytes per id if the vocabulary allows it, else four."""
+    return np.dtype("<u2" if len(tokens) < 1 << 16 else "<u4")
+
+
 def count_words(docs: DataFrame, pattern: str) -> DataFrame:
     """Each distinct word (match of `pattern`) of all texts, with its number of occurrences."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,7 +59,8 @@ def count_words(docs: DataFrame, pattern: str) -> DataFrame:
 
 
 def encode_words(words: DataFrame, tokens: list[bytes]) -> DataFrame:
-    """`words` (word, n) with `ids`: each word's token ids as 4-byte little-endian numbers."""
+    """`words` (word, n) with `ids`: how many tokens the word has, then their ids, as numbers of type `id_type`."""
+    kind = id_type(tokens)
     shared = words.sparkSession.sparkContext.broadcast(tokens)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,7 +70,8 @@ def encode_words(words: DataFrame, tokens: list[bytes]) -> DataFrame:
         # The pattern takes each word whole.
         coder = tiktoken.Encoding("words", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
         for batch in batches:
-            ids = [np.array(coder.encode_ordinary(word), dtype="<u4").tobytes() for word in batch.column(0).to_pylist()]
+            coded = map(coder.encode_ordinary, batch.column(0).to_pylist())
+            ids = [np.array([len(own), *own], dtype=kind).tobytes() for own in coded]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(ids, pa.binary())], ["word", "n", "ids"])
 
     return words.mapInArrow(encode, "word string, n long, ids binary")
@@ -114,7 +121,9 @@ def encode(docs: DataFrame, tokens: list[bytes], pattern: str = PATTERN, digests
 
     sent = docs.mapInArrow(missing, "doc_id long, text_hash long, place int, word string")
     back = sent.join(coded.select("word", "ids"), "word")
-    gathered = sized(keep(back.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("place", "ids")).alias("rare"))
+    # One binary per document holds the ids of its other words, in order of position.
+    in_order = F.aggregate(F.array_sort(F.collect_set(F.struct("place", "ids"))), F.lit(b""), lambda joined, word: F.concat(joined, word["ids"]))
+    gathered = sized(keep(back.groupBy("doc_id", "text_hash").agg(in_order.alias("rare"))
                           .select(F.col("doc_id").alias("its_id"), F.col("text_hash").alias("its_hash"), "rare"), "rare-words"), 64 << 20)
     match = docs["doc_id"].eqNullSafe(gathered["its_id"]) & (docs["text_hash"] == gathered["its_hash"])
 
@@ -122,14 +131,18 @@ def encode(docs: DataFrame, tokens: list[bytes], pattern: str = PATTERN, digests
         import regex
 
         split, table, names = regex.compile(pattern).findall, token_bytes.value, list(map(str, range(len(token_bytes.value))))
-        known = dict(zip(*shared.value)).get
+        kind = id_type(table)
+        known = {word: ids[kind.itemsize:] for word, ids in zip(*shared.value)}.get
         for batch in batches:
             sizes, first, second = [], [], []
             for text, rare in zip(batch.column(1), batch.column(2)):
                 parts = list(map(known, split(text.as_py() or "")))
-                for item in rare.as_py() or ():
-                    parts[item["place"]] = item["ids"]
-                ids = np.frombuffer(b"".join(parts), dtype="<u4")
+                others, at = np.frombuffer(rare.as_py() or b"", dtype=kind), 0
+                for place in [k for k, part in enumerate(parts) if part is None]:
+                    end = at + 1 + int(others[at])
+                    parts[place] = others[at + 1:end].tobytes()
+                    at = end
+                ids = np.frombuffer(b"".join(parts), dtype=kind)
                 sizes.append(len(ids))
                 if digests:
                     numbers = ids.tolist()
