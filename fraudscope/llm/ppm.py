@@ -16,7 +16,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +27,8 @@ from fraudscope.llm.textbatch import LOWER, Texts, per_text, slices, word_hashes
 
 ORDER = 5
 # Entries (context and next byte) of the model, and words of the base that every task holds. Both are bounds on what is broadcast.
-MODEL_ENTRIES = 1_000_000
-SHARED_WORDS = 500_000
+MODEL_ENTRIES = 400_000
+SHARED_WORDS = 250_000
 # A task hands on its counts when it holds about this many entries.
 HELD_COUNTS = 1_000_000
 # Bytes that UTF-8 never uses: before a text's start, and its end.
@@ -98,14 +97,14 @@ def trie_entries(windows: DataFrame) -> DataFrame:
     entries = (windows.select("n", levels.alias("at")).groupBy("at.level", F.col("at.part").alias("key")).agg(F.sum("n").alias("n")))
     context = Window.partitionBy("level", F.shiftright("key", 8))
     entries = keep(entries.withColumn("total", F.sum("n").over(context)), "trie")
-    sizes = entries.groupBy(F.floor(F.log2("total")).alias("power")).count().orderBy(F.desc("power")).collect()
-    held, least = 0, 63
+    sizes = entries.groupBy(F.floor(F.log2("total") * 4).alias("power")).count().orderBy(F.desc("power")).collect()
+    held, least = 0, 252
     for power, entries_here in sizes:
         held += entries_here
         if held > MODEL_ENTRIES:
             break
         least = power
-    return entries.where(F.col("total") >= F.lit(2.0) ** F.lit(least))
+    return entries.where(F.col("total") >= F.lit(2.0 ** (least / 4)))
 
 
 @dataclass
@@ -151,10 +150,10 @@ class Trie:
         return out
 
 
-def build_trie(table: pd.DataFrame) -> Trie:
+def build_trie(table: pa.Table) -> Trie:
     """The model from its entries (level, key, n, total)."""
-    level, key = table["level"].to_numpy(np.uint64), table["key"].to_numpy(np.int64).view(np.uint64)
-    n, total = table["n"].to_numpy(np.float64), table["total"].to_numpy(np.float64)
+    level, key, n, total = (table[name].to_numpy() for name in ("level", "key", "n", "total"))
+    level, key = level.astype(np.uint64), key.view(np.uint64)
     eight = np.uint64(8)
     entries = key | level << np.uint64(56)
     nodes, of = np.unique((key >> eight) | level << np.uint64(56), return_inverse=True)
@@ -191,12 +190,12 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     n_texts = training.count()
     sums = word_counts.agg(F.count("*"), F.sum("n")).first()
     vocabulary, tokens = sums[0] + (n_texts > 0), (sums[1] or 0) + n_texts
-    trie = context.broadcast(build_trie(trie_entries(counts.where(F.col("kind") == BYTES)).toPandas()))
+    trie = context.broadcast(build_trie(trie_entries(counts.where(F.col("kind") == BYTES)).toArrow()))
     least = 0
     if vocabulary > SHARED_WORDS:
         least = word_counts.agg(F.percentile_approx("n", 1 - 0.99 * SHARED_WORDS / vocabulary, 10_000)).first()[0]
-    frequent = word_counts.where(F.col("n") > least).toPandas()
-    shared = context.broadcast((frequent["key"].to_numpy(np.int64).view(np.uint64), np.log10(frequent["n"].to_numpy(float) + 1)))
+    frequent = word_counts.where(F.col("n") > least).toArrow()
+    shared = context.broadcast((frequent["key"].to_numpy().view(np.uint64), np.log10(frequent["n"].to_numpy() + 1)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, (keys, logs) = trie.value.ready(), shared.value
