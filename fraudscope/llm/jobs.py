@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudscope.llm import bpe, exact_dedup, mixing, ppm, quality_classifier, quality_rules
+from fraudscope.llm import bpe, exact_dedup, mixing, ngram_join, ppm, quality_classifier, quality_rules
 
 # The default tokenizer, in the folder that TOKENIZER_DIR names.
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -50,3 +50,9 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """The log10 probability of every text under a byte context model and a word model, learnt from six sevenths of the documents."""
     fold = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
     return ppm.score_texts(read_table(spark, folder, "documents"), fold)
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by three-word shingles with a Jaccard similarity of 0.9 or more."""
+    found = ngram_join.similar_groups(read_table(spark, folder, "documents"), width=3, percent=90)
+    return found.select("doc_id", "n_shingles", "component_id")
