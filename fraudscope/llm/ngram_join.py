@@ -29,7 +29,7 @@ from fraudscope.llm.tables import drop_listed, keep, sized, text_hash
 from fraudscope.llm.textbatch import mix, shingle_sets, slices
 
 # Cells of the frequency table by which rare n-grams are told from common ones, and bits of a parity bitmap.
-CELL_BITS, PARITY_BITS = 18, 2048
+CELL_BITS, PARITY_BITS = 18, 512
 # A list is worked on in pairs of blocks of about this many sets.
 BLOCK_SETS = 4096
 # No set is enumerated that has more subsets than this.
@@ -246,9 +246,9 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     entered = keep(_enter(docs, cells, boundary(sizes, list_length, percent), width, percent), "list-entries")
 
     entries = entered.select("set_id", F.explode("keys").alias("key"))
-    shared = (entries.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"), F.count("*").alias("entries"))
-              .where("low != high").select("key", F.ceil(F.col("entries") / BLOCK_SETS).cast("int").alias("blocks")))
-    met = entries.join(shared, "key").distinct()
+    shared = keep(entries.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"), F.count("*").alias("entries"))
+              .where("low != high").select("key", F.ceil(F.col("entries") / BLOCK_SETS).cast("int").alias("blocks")), "shared-lists")
+    met = entries.join(sized(shared, 64 << 20), "key").distinct()
     block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
     # A set stands in every pair of blocks that holds its own.
     partner = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
