@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudscope.llm import bpe, exact_dedup, mixing, ngram_join, ppm, quality_classifier, quality_rules
+from fraudscope.llm import bpe, exact_dedup, line_dedup, mixing, ngram_join, passage_dedup, ppm, quality_classifier, quality_rules
 
 # The default tokenizer, in the folder that TOKENIZER_DIR names.
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -56,3 +56,13 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by three-word shingles with a Jaccard similarity of 0.9 or more."""
     found = ngram_join.similar_groups(read_table(spark, folder, "documents"), width=3, percent=90)
     return found.select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses when passages of 50 bytes or more that an earlier one has are removed."""
+    return passage_dedup.remove_repeated(read_table(spark, folder, "documents")).drop("cleaned")
+
+
+def boilerplate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that stand in at least eight sources."""
+    return line_dedup.remove_boilerplate(read_table(spark, folder, "documents"))
