@@ -42,7 +42,8 @@ class LedgerData:
 
     @cached_property
     def draft(self) -> DataFrame:
-        return self.table("draft_scores", schemas.SCORES)
+        """The draft with the columns its file has, so that the column check sees them."""
+        return self.table("draft_scores")
 
     @cached_property
     def fold_scores(self) -> DataFrame:

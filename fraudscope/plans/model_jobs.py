@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 from statistics import median
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,8 +35,25 @@ class Fold:
     fit_rows: int
     stop_rows: int
     valid: DataFrame            # (id, fraud_flag) of every validation row, all operations
-    scores: DataFrame           # (id, p_a, p_b) of risky validation rows
-    stops: dict                 # learner -> StopResult
+    stops: dict                 # learner -> StopResult, fitted when first asked for
+    predictions: dict           # learner -> (id, p_<learner>) of risky validation rows
+
+    @cached_property
+    def scores(self) -> DataFrame:
+        """(id, p_a, p_b) of the risky validation rows; fits both learners."""
+        return self.predictions["a"].join(self.predictions["b"], "id").checkpoint(eager=True)
+
+
+class _OnDemand(dict):
+    """A dict that makes a missing entry from its key."""
+
+    def __init__(self, make) -> None:
+        super().__init__()
+        self.make = make
+
+    def __missing__(self, key):
+        self[key] = self.make(key)
+        return self[key]
 
 
 _FOLDS: dict = {}
@@ -47,7 +65,10 @@ def _matrix(df: DataFrame, cfg: RiskConfig, weights: bool = False) -> DataFrame:
 
 
 def fold(data: LedgerData, cut: int) -> Fold:
-    """Fit, early-stop and score both learners for one cut (memoised per session and folder)."""
+    """The feature matrices of one cut; a learner is fitted, stopped and scored when first asked for.
+
+    Memoised per session and folder.
+    """
     key = (id(data.spark), data.folder, data.cfg, cut)
     if key in _FOLDS:
         return _FOLDS[key]
@@ -63,14 +84,11 @@ def fold(data: LedgerData, cut: int) -> Fold:
     train = _matrix(weighted, cfg, weights=True)
     stop = _matrix(X.build_features(stop_rows, snap, cfg=cfg), cfg)
     valid_m = _matrix(X.build_features(valid_risky, snap, cfg=cfg), cfg)
-    stops, preds = {}, {}
-    for name in M.LEARNERS:
-        res = M.early_stopped_fit(train, stop, name, cfg.backtest_seed, cfg)
-        stops[name] = res
-        preds[name] = M.predict(res.model, valid_m, ["id"], trees=res.best_trees).withColumnRenamed("p", f"p_{name}")
-    scores = preds["a"].join(preds["b"], "id").checkpoint(eager=True)
+    stops = _OnDemand(lambda name: M.early_stopped_fit(train, stop, name, cfg.backtest_seed, cfg))
+    predictions = _OnDemand(lambda name: M.predict(stops[name].model, valid_m, ["id"], trees=stops[name].best_trees)
+                            .withColumnRenamed("p", f"p_{name}"))
     valid = h.where(F.col("period") >= cut).select("id", "fraud_flag")
-    out = Fold(cut, train.count(), stop.count(), valid, scores, stops)
+    out = Fold(cut, train.count(), stop.count(), valid, stops, predictions)
     _FOLDS[key] = out
     return out
 
@@ -81,7 +99,7 @@ def _folds(spark: SparkSession, folder: str, cfg: RiskConfig) -> list[Fold]:
 
 
 def fit_booster(spark: SparkSession, folder: str, cfg: RiskConfig, name: str) -> DataFrame:
-    parts = [f.scores.select(F.lit(f.cut).alias("cut"), "id", F.col(f"p_{name}").alias("p"))
+    parts = [f.predictions[name].select(F.lit(f.cut).alias("cut"), "id", F.col(f"p_{name}").alias("p"))
              for f in _folds(spark, folder, cfg)]
     out = parts[0]
     for p in parts[1:]:
@@ -108,7 +126,7 @@ def early_stop(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT) -> D
 
 def top_features(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT, k: int = 20) -> DataFrame:
     """The k features learner a splits on most often, in the last fold's early-stopped model."""
-    last = _folds(spark, folder, cfg)[-1]
+    last = fold(LedgerData(spark, folder, cfg), cfg.cuts[-1])
     res = last.stops["a"]
     counts = M.split_counts(res.model, X.feature_columns(), res.best_trees)
     ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:k]

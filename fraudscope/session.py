@@ -58,13 +58,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write their tables when the caller names no path.
 
-    `fraudscope.output.dir` wins; otherwise a sub-folder of the checkpoint folder, so the
-    location is shared on a cluster.
+    `fraudscope.output.dir` wins; otherwise a sub-folder of the warehouse, which is shared on
+    a cluster and the same in every session, so reruns replace their output and feeds resume.
     """
     named = spark.conf.get("fraudscope.output.dir", None)
     if named:
         return named.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/fraudscope-output"
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/fraudscope-output"
 
 
 def output_path(spark: SparkSession, job: str, source: str) -> str:
@@ -72,5 +72,6 @@ def output_path(spark: SparkSession, job: str, source: str) -> str:
 
     Rerunning the job over the same input reuses (and replaces) the same folder.
     """
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    place = source.rstrip("/") if "://" in source else os.path.abspath(source)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     return f"{output_root(spark)}/{job}/{tag}"

@@ -54,12 +54,13 @@ def clean_history(raw: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """The clean labelled history H: usable rows, operation normalised, one row per id.
 
     Repeated deliveries are exact copies, so keeping any one of them is exact. The
-    deduplication is a single hash aggregation on id, partially combined before the
-    shuffle; ids are spread over the whole 64-bit range, so no key is hot.
+    deduplication is a single hash aggregation, partially combined before the shuffle;
+    ids are spread over the whole 64-bit range, so no key is hot. Period and operation are
+    keys too, so that filters on them reach the scan.
     """
     flagged = flag_usability(raw, cfg)
     usable = flagged.where(F.col("reason").isNull()).select(*schemas.LABELLED_COLUMNS)
-    return usable.dropDuplicates(["id"])
+    return usable.dropDuplicates(["id", "period", "operation"])
 
 
 def quarantine(raw: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
@@ -90,21 +91,16 @@ def risk_targets(raw_unlabelled: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFr
     return df.where(F.col("operation") == F.lit(cfg.risk_operation))
 
 
-def store_clean_history(raw: DataFrame, path: str, cfg: RiskConfig = DEFAULT,
-                        files_per_period: int = 4) -> tuple[str, str]:
+def store_clean_history(raw: DataFrame, path: str, cfg: RiskConfig = DEFAULT) -> tuple[str, str]:
     """Write H partitioned by period, and the quarantine beside it; a rerun replaces both.
 
-    Copies of a transaction share their period, so one shuffle on (period, id bucket) both
-    lays the files out by period and brings copies together for the deduplication: each
-    period is spread over `files_per_period` tasks instead of landing in one.
+    After the deduplication a rebalance by period lays the files out. Spark splits a large
+    period over as many tasks as its size asks for.
     """
     flagged = flag_usability(raw, cfg)
     usable = (flagged.where(F.col("reason").isNull()).select(*schemas.LABELLED_COLUMNS)
-              .withColumn("_bucket", F.pmod(F.xxhash64("id"), F.lit(files_per_period))))
-    spark = raw.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    clean = (usable.repartition(n, "period", "_bucket")
-             .dropDuplicates(["period", "_bucket", "id"]).drop("_bucket"))
+              .dropDuplicates(["id", "period", "operation"]))
+    clean = usable.hint("rebalance", "period")
     history_path, quarantine_path = f"{path}/history", f"{path}/quarantine"
     clean.write.mode("overwrite").partitionBy("period").parquet(history_path)
     (flagged.where(F.col("reason").isNotNull())
