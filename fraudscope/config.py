@@ -43,11 +43,13 @@ class RiskConfig:
     seeds_a: tuple[int, ...] = (42, 123, 777)
     seeds_b: tuple[int, ...] = (42, 99)
     backtest_seed: int = 42
+    # Learners fitted at the same time; their many short Spark jobs share the executors.
+    parallel_fits: int = 6
     learning_rate: float = 0.03
     # The backtest mean AP a run must reach before its scores may replace the published ones.
     gate_bar: float = 0.361
     # Partitions of the learners' feature matrix; raise it with the data (about 250,000 rows each work well).
-    matrix_partitions: int = 8
+    matrix_partitions: int = 2
     # Value given to missing features in the learners' numeric input.
     missing_value: float = -999.0
     # Allowed rank error of the approximate quantiles, as a share of the group size.

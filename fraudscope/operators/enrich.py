@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fraudscope.config import DEFAULT, RiskConfig
 from fraudscope.operators import profiles as P
+from fraudscope.session import stored
 
 O, D = P.O, P.D
 
@@ -101,12 +102,12 @@ def receiver_table(h: DataFrame, e: DataFrame, o_stats: DataFrame, cfg: RiskConf
     return recv.join(out, D, "full")
 
 
-def build_snapshot(h: DataFrame, cfg: RiskConfig = DEFAULT, scalars: DataFrame | None = None) -> ProfileSnapshot:
-    e = P.edges(h, cfg)
-    origin = origin_table(h, e, cfg)
-    receiver = receiver_table(h, e, origin, cfg)
-    pair = P.pair_profile(e)
-    return ProfileSnapshot(origin, receiver, pair, scalars if scalars is not None else P.history_scalars(h, cfg))
+def build_snapshot(h: DataFrame, cfg: RiskConfig = DEFAULT) -> ProfileSnapshot:
+    """The profiles of the history `h`, each computed once and stored; pass a stored `h`, it is read several times."""
+    e = stored(P.edges(h, cfg), "pairs")
+    origin = stored(origin_table(h, e, cfg), "senders")
+    receiver = stored(receiver_table(h, e, origin, cfg), "receivers")
+    return ProfileSnapshot(origin, receiver, P.pair_profile(e), stored(P.history_scalars(h, cfg), "scalars"))
 
 
 def join_profiles(targets: DataFrame, snap: ProfileSnapshot) -> DataFrame:

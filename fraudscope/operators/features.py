@@ -206,8 +206,8 @@ def enriched_targets(targets: DataFrame, snap: ProfileSnapshot, loo: bool = Fals
     own contribution is removed from its count, mean and deviation families and its own
     label from its receiver's fraud counts.
     """
-    med = snap.scalars.select("med").scalar()
-    prior = snap.scalars.select("prior").scalar()
+    scalars = snap.scalars.first()
+    med, prior = F.lit(scalars["med"]).cast("double"), F.lit(scalars["prior"]).cast("double")
     filled = fill_cold_start(join_profiles(targets, snap), med)
     filled = filled.select("*", *novelty_flags())
     if loo:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraudscope.config import DEFAULT, RiskConfig
 from fraudscope.operators.enrich import ProfileSnapshot, build_snapshot
+from fraudscope.session import stored
 from fraudscope.sources import ledger, schemas
 
 
@@ -58,6 +59,11 @@ class LedgerData:
         """H: the clean labelled history."""
         return ledger.clean_history(self.train_raw, self.cfg)
 
+    @cached_property
+    def stored_history(self) -> DataFrame:
+        """H written once, for jobs that read it many times."""
+        return stored(self.history, "history")
+
     @cached_property
     def risk_history(self) -> DataFrame:
         return self.history.where(ledger.risk_flag(self.cfg))
@@ -74,4 +80,4 @@ class LedgerData:
 
     @cached_property
     def snapshot(self) -> ProfileSnapshot:
-        return build_snapshot(self.history, self.cfg)
+        return build_snapshot(self.stored_history, self.cfg)

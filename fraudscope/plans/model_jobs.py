@@ -10,10 +10,11 @@ same backtest (learners, early stopping, feature ranking, summary) fit it once.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
-from functools import cached_property
+from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property, partial, reduce
 from statistics import median
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,38 +23,52 @@ from fraudscope.operators import evaluation as E
 from fraudscope.operators import features as X
 from fraudscope.operators import models as M
 from fraudscope.operators import publish as U
-from fraudscope.operators.enrich import build_snapshot
+from fraudscope.operators.enrich import ProfileSnapshot, build_snapshot
 from fraudscope.plans import score_jobs
 from fraudscope.plans.context import LedgerData
-from fraudscope.session import output_path
+from fraudscope.session import checkpoint_dir, output_path
 from fraudscope.sources import ledger
 
 
-@dataclass
 class Fold:
-    cut: int
-    fit_rows: int
-    stop_rows: int
-    valid: DataFrame            # (id, fraud_flag) of every validation row, all operations
-    stops: dict                 # learner -> StopResult, fitted when first asked for
-    predictions: dict           # learner -> (id, p_<learner>) of risky validation rows
+    """One cut of the backtest; its matrices and learners are made when first asked for."""
+
+    def __init__(self, history: DataFrame, cut: int, cfg: RiskConfig) -> None:
+        self.cut, self.cfg = cut, cfg
+        first_stop = cut - cfg.stop_periods
+        risky = history.where(ledger.risk_flag(cfg))
+        self._fit = risky.where(F.col("period") < first_stop)
+        self._stop = risky.where((F.col("period") >= first_stop) & (F.col("period") < cut))
+        self._valid = risky.where(F.col("period") >= cut)
+        self._snapshot = build_snapshot(history.where(F.col("period") < first_stop), cfg)
+        self.valid = history.where(F.col("period") >= cut).select("id", "fraud_flag")
+        self.stops: dict[str, M.StopResult] = {}
 
     @cached_property
-    def scores(self) -> DataFrame:
-        """(id, p_a, p_b) of the risky validation rows; fits both learners."""
-        return self.predictions["a"].join(self.predictions["b"], "id").checkpoint(eager=True)
+    def train(self) -> DataFrame:
+        return _training_matrix(self._fit, self._snapshot, self.cfg)
+
+    @cached_property
+    def stop(self) -> DataFrame:
+        return _matrix(X.build_features(self._stop, self._snapshot, cfg=self.cfg), self.cfg)
 
+    @cached_property
+    def valid_risky(self) -> DataFrame:
+        return _matrix(X.build_features(self._valid, self._snapshot, cfg=self.cfg), self.cfg)
 
-class _OnDemand(dict):
-    """A dict that makes a missing entry from its key."""
+    def fit(self, name: str) -> None:
+        self.stops[name] = M.early_stopped_fit(self.train, self.stop, name, self.cfg.backtest_seed, self.cfg)
 
-    def __init__(self, make) -> None:
-        super().__init__()
-        self.make = make
+    def predictions(self, name: str) -> DataFrame:
+        """(id, p_<learner>) of the risky validation rows."""
+        stopped = self.stops[name]
+        scored = M.predict(stopped.model, self.valid_risky, ["id"], trees=stopped.best_trees)
+        return scored.withColumnRenamed("p", f"p_{name}")
 
-    def __missing__(self, key):
-        self[key] = self.make(key)
-        return self[key]
+    @cached_property
+    def scores(self) -> DataFrame:
+        """(id, p_a, p_b) of the risky validation rows."""
+        return self.predictions("a").join(self.predictions("b"), "id").checkpoint(eager=True)
 
 
 _FOLDS: dict = {}
@@ -64,47 +79,43 @@ def _matrix(df: DataFrame, cfg: RiskConfig, weights: bool = False) -> DataFrame:
     return M.assemble(df, X.feature_columns(), keep, cfg)
 
 
-def fold(data: LedgerData, cut: int) -> Fold:
-    """The feature matrices of one cut; a learner is fitted, stopped and scored when first asked for.
+def _training_matrix(rows: DataFrame, snap: ProfileSnapshot, cfg: RiskConfig) -> DataFrame:
+    """Leave-one-out features of labelled risky rows with their class weights."""
+    weighted = E.class_weights(rows.withColumn("_g", F.lit(0)), ["_g"]).drop("_g")
+    return _matrix(X.build_features(weighted, snap, loo=True, cfg=cfg, keep=["id", "weight"]), cfg, weights=True)
 
-    Memoised per session and folder.
+
+def _together(spark: SparkSession, cfg: RiskConfig, calls: list) -> list:
+    """The results of `calls`, run from several threads so that their short Spark jobs overlap."""
+    with ThreadPoolExecutor(cfg.parallel_fits) as pool:
+        return [done.result() for done in [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]]
+
+
+def fitted_folds(data: LedgerData, learners: tuple[str, ...] = M.LEARNERS,
+                 cuts: tuple[int, ...] | None = None) -> list[Fold]:
+    """The folds of `cuts` (default: all) with these learners fitted.
+
+    Memoised per session and folder, so later jobs fit only what is missing.
     """
-    key = (id(data.spark), data.folder, data.cfg, cut)
-    if key in _FOLDS:
-        return _FOLDS[key]
-    cfg, h = data.cfg, data.history
-    fit_slice = h.where(F.col("period") < cut - cfg.stop_periods)
-    snap = build_snapshot(fit_slice, cfg)
-    risky = data.risk_history
-    fit_rows = risky.where(F.col("period") < cut - cfg.stop_periods)
-    stop_rows = risky.where((F.col("period") >= cut - cfg.stop_periods) & (F.col("period") < cut))
-    valid_risky = risky.where(F.col("period") >= cut)
-    weighted = E.class_weights(X.build_features(fit_rows, snap, loo=True, cfg=cfg).withColumn("_g", F.lit(cut)),
-                               ["_g"]).drop("_g")
-    train = _matrix(weighted, cfg, weights=True)
-    stop = _matrix(X.build_features(stop_rows, snap, cfg=cfg), cfg)
-    valid_m = _matrix(X.build_features(valid_risky, snap, cfg=cfg), cfg)
-    stops = _OnDemand(lambda name: M.early_stopped_fit(train, stop, name, cfg.backtest_seed, cfg))
-    predictions = _OnDemand(lambda name: M.predict(stops[name].model, valid_m, ["id"], trees=stops[name].best_trees)
-                            .withColumnRenamed("p", f"p_{name}"))
-    valid = h.where(F.col("period") >= cut).select("id", "fraud_flag")
-    out = Fold(cut, train.count(), stop.count(), valid, stops, predictions)
-    _FOLDS[key] = out
-    return out
-
-
-def _folds(spark: SparkSession, folder: str, cfg: RiskConfig) -> list[Fold]:
-    data = LedgerData(spark, folder, cfg)
-    return [fold(data, c) for c in cfg.cuts]
+    keys = [(id(data.spark), data.folder, data.cfg, cut) for cut in cuts or data.cfg.cuts]
+    missing = [key for key in keys if key not in _FOLDS]
+    if missing:
+        checkpoint_dir(data.spark)
+        history = data.stored_history
+        calls = [partial(Fold, history, key[-1], data.cfg) for key in missing]
+        _FOLDS.update(zip(missing, _together(data.spark, data.cfg, calls)))
+    folds = [_FOLDS[key] for key in keys]
+    todo = [(f, name) for f in folds for name in learners if name not in f.stops]
+    waiting = list({f.cut: f for f, _ in todo}.values())
+    _together(data.spark, data.cfg, [partial(getattr, f, part) for f in waiting for part in ("train", "stop")])
+    _together(data.spark, data.cfg, [partial(f.fit, name) for f, name in todo])
+    return folds
 
 
 def fit_booster(spark: SparkSession, folder: str, cfg: RiskConfig, name: str) -> DataFrame:
-    parts = [f.predictions[name].select(F.lit(f.cut).alias("cut"), "id", F.col(f"p_{name}").alias("p"))
-             for f in _folds(spark, folder, cfg)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(F.col("cut").cast("int"), "id", F.col("p").cast("double"))
+    parts = [f.predictions(name).select(F.lit(f.cut).cast("int").alias("cut"), "id", F.col(f"p_{name}").alias("p"))
+             for f in fitted_folds(LedgerData(spark, folder, cfg), (name,))]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def fit_booster_a(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
@@ -120,13 +131,13 @@ def fit_booster_b(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT) -
 def early_stop(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """Each learner's tree count per fold, chosen on the fold's stop window."""
     rows = [(f.cut, name, f.stops[name].best_trees, f.stops[name].stop_ap)
-            for f in _folds(spark, folder, cfg) for name in M.LEARNERS]
+            for f in fitted_folds(LedgerData(spark, folder, cfg)) for name in M.LEARNERS]
     return spark.createDataFrame(rows, "cut int, learner string, best_trees int, stop_ap double")
 
 
 def top_features(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT, k: int = 20) -> DataFrame:
     """The k features learner a splits on most often, in the last fold's early-stopped model."""
-    last = fold(LedgerData(spark, folder, cfg), cfg.cuts[-1])
+    last, = fitted_folds(LedgerData(spark, folder, cfg), ("a",), cfg.cuts[-1:])
     res = last.stops["a"]
     counts = M.split_counts(res.model, X.feature_columns(), res.best_trees)
     ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:k]
@@ -144,11 +155,11 @@ def _fold_validation_scores(f: Fold) -> DataFrame:
 def temporal_backtest(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """Per cut: row counts, each learner's and the best blend's AP, blend weight, tree counts."""
     rows = []
-    for f in _folds(spark, folder, cfg):
+    for f in fitted_folds(LedgerData(spark, folder, cfg)):
         scored = _fold_validation_scores(f).checkpoint(eager=True)
         ap = {r["learner"]: r for r in E.average_precision(E.learner_scores(scored), ["cut", "learner"]).collect()}
         blend = E.blend_weight_search(scored, cfg).first()
-        rows.append((f.cut, f.fit_rows, f.stop_rows, ap["a"]["n_rows"], ap["a"]["n_frauds"], ap["a"]["ap"],
+        rows.append((f.cut, f.train.count(), f.stop.count(), ap["a"]["n_rows"], ap["a"]["n_frauds"], ap["a"]["ap"],
                      ap["b"]["ap"], blend["best_weight"], blend["best_ap"],
                      f.stops["a"].best_trees, f.stops["b"].best_trees))
     return spark.createDataFrame(rows, "cut int, fit_rows bigint, stop_rows bigint, valid_rows bigint, "
@@ -169,8 +180,7 @@ def final_settings(backtest: DataFrame, cfg: RiskConfig = DEFAULT) -> dict:
 def _final_matrices(data: LedgerData):
     cfg = data.cfg
     snap = data.snapshot
-    train = X.build_features(data.risk_history, snap, loo=True, cfg=cfg).withColumn("_g", F.lit(0))
-    train = _matrix(E.class_weights(train, ["_g"]).drop("_g"), cfg, weights=True)
+    train = _training_matrix(data.stored_history.where(ledger.risk_flag(cfg)), snap, cfg)
     test = _matrix(X.build_features(data.targets, snap, cfg=cfg).withColumn("fraud_flag", F.lit(None).cast("int")), cfg)
     return train, test
 
@@ -180,15 +190,13 @@ def seed_scores(data: LedgerData, trees_a: int, trees_b: int, w: float,
     """(id, p_a, p_b, p): each learner averaged over its seeds, then blended w·a + (1 - w)·b."""
     cfg = data.cfg
     train, test = _final_matrices(data)
-    out = test.select("id")
-    for name, seeds, trees in (("a", seeds_a or cfg.seeds_a, trees_a), ("b", seeds_b or cfg.seeds_b, trees_b)):
-        cols = []
-        for s in seeds:
-            model = M.fit(train, name, trees, s, cfg)
-            pred = M.predict(model, test, ["id"]).withColumnRenamed("p", f"_{name}{s}")
-            out = out.join(pred, "id")
-            cols.append(F.col(f"_{name}{s}"))
-        out = out.withColumn(f"p_{name}", sum(cols[1:], cols[0]) / len(cols)).checkpoint(eager=True)
+    members = ([("a", trees_a, seed) for seed in seeds_a or cfg.seeds_a]
+               + [("b", trees_b, seed) for seed in seeds_b or cfg.seeds_b])
+    models = _together(data.spark, cfg, [partial(M.fit, train, name, trees, seed, cfg) for name, trees, seed in members])
+    scored = [M.predict(model, test, ["id"]).withColumn("learner", F.lit(name))
+              for (name, _, _), model in zip(members, models)]
+    mean = {name: F.avg(F.when(F.col("learner") == name, F.col("p"))).alias(f"p_{name}") for name in M.LEARNERS}
+    out = reduce(DataFrame.unionByName, scored).groupBy("id").agg(*mean.values()).checkpoint(eager=True)
     blend = F.lit(w) * F.col("p_a") + F.lit(1.0 - w) * F.col("p_b")
     return out.select("id", "p_a", "p_b", blend.alias("p"))
 

@@ -101,7 +101,7 @@ def leave_one_out_stats(spark: SparkSession, folder: str, cfg: RiskConfig = DEFA
     data = LedgerData(spark, folder, cfg)
     snap = data.snapshot
     med = snap.scalars.select("med").scalar()
-    filled = J.fill_cold_start(J.join_profiles(data.risk_history, snap), med)
+    filled = J.fill_cold_start(J.join_profiles(data.stored_history.where(ledger.risk_flag(cfg)), snap), med)
     loo = encoding.leave_one_out(filled, med)
     return loo.select("id", "orig_all_n", "orig_all_mean", "orig_all_std", "dest_all_n", "dest_all_mean",
                       "dest_all_std", "orig_op03_n", "orig_op03_mean", "orig_op03_std", "dest_op03_n",
@@ -142,7 +142,7 @@ def cold_start_coverage(spark: SparkSession, folder: str, cfg: RiskConfig = DEFA
 
 def _feature_rows(spark: SparkSession, folder: str, cfg: RiskConfig, loo: bool = False) -> DataFrame:
     data = LedgerData(spark, folder, cfg)
-    targets = data.risk_history if loo else data.targets
+    targets = data.stored_history.where(ledger.risk_flag(cfg)) if loo else data.targets
     return X.build_features(targets, data.snapshot, loo=loo, cfg=cfg)
 
 

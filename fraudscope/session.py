@@ -5,8 +5,9 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (skewed receivers such as collectors
 # are split by the skew-join rule), UTC timestamps and Arrow for the pandas batches.
@@ -55,6 +56,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """`df` written once as Parquet in the shared checkpoint folder and read back from there.
+
+    Jobs that read a table several times read the files, with column pruning and pushed
+    filters, and do not recompute it. The files are removed when the application ends.
+    """
+    spark = df.sparkSession
+    name = f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(name)
+    path = spark._jvm.org.apache.hadoop.fs.Path(name)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(name)
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write their tables when the caller names no path.
 
