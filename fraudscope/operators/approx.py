@@ -1,7 +1,7 @@
 """Approximate statistics for very large ledgers, each with a stated error bound.
 
 All are single aggregations with bounded, mergeable buffers: quantile sketches
-(`percentile_approx`), HyperLogLog++ (`approx_count_distinct`) and a fixed-width score
+(`percentile_approx`), HyperLogLog (`hll_sketch_agg`) and a fixed-width score
 histogram. Partial buffers are combined map-side, so a hot group costs one sketch, never
 its rows, and nothing needs a global sort.
 """
@@ -39,13 +39,18 @@ def approx_origin_q75(h: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
 
 
 def approx_counterparty_degree(h: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
-    """Distinct counterparties per (account, role) from HyperLogLog++ sketches."""
-    rsd = cfg.approx_distinct_rsd
-    o = h.groupBy(O).agg(F.approx_count_distinct(D, rsd).alias("n")).select(
+    """Distinct counterparties per (account, role) from HyperLogLog sketches, which stay small for small groups."""
+    # 2^k registers give a relative error of about 1.04 / sqrt(2^k).
+    k = min(21, max(4, math.ceil(2 * math.log2(1.04 / cfg.approx_distinct_rsd))))
+
+    def distinct(account):
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(account, k)), F.lit(0))
+
+    o = h.groupBy(O).agg(distinct(D).alias("n")).select(
         F.col(O).alias("account"), F.lit("origin").alias("role"), F.col("n").cast("long").alias("n_counterparties_approx"),
         F.lit(None).cast("long").alias("n_counterparties_op03_approx"))
-    d = h.groupBy(D).agg(F.approx_count_distinct(O, rsd).alias("n"),
-                         F.approx_count_distinct(F.when(_risk(cfg), F.col(O)), rsd).alias("n3")).select(
+    d = h.groupBy(D).agg(distinct(O).alias("n"),
+                         distinct(F.when(_risk(cfg), F.col(O))).alias("n3")).select(
         F.col(D).alias("account"), F.lit("destination").alias("role"),
         F.col("n").cast("long").alias("n_counterparties_approx"),
         F.col("n3").cast("long").alias("n_counterparties_op03_approx"))

@@ -16,7 +16,7 @@ from fraudscope.operators import profiles as P
 from fraudscope.operators.enrich import load_snapshot, store_snapshot
 from fraudscope.plans.context import LedgerData
 from fraudscope.session import output_path
-from fraudscope.sources import ledger
+from fraudscope.sources import ledger, schemas
 
 O, D = P.O, P.D
 
@@ -35,6 +35,18 @@ def ledger_quarantine(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAUL
     return ledger.quarantine(LedgerData(spark, folder, cfg).train_raw, cfg)
 
 
+def csv_ingest(spark: SparkSession, labelled: str, unlabelled: str, template: str, out: str,
+               cfg: RiskConfig = DEFAULT) -> DataFrame:
+    """Load the three headed CSV deliveries into typed tables under `out` and return the clean history.
+
+    The history and its quarantine, the unlabelled rows and the expected ids replace those of an earlier run.
+    """
+    history, _ = ledger.store_clean_history(ledger.read_csv_table(spark, labelled, schemas.LABELLED), out, cfg)
+    for name, path, schema in (("unlabelled", unlabelled, schemas.UNLABELLED), ("template", template, schemas.SCORES)):
+        ledger.read_csv_table(spark, path, schema).write.mode("overwrite").parquet(f"{out}/{name}")
+    return ledger.read_stored_history(spark, history)
+
+
 def unlabelled_ingest(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """Every unlabelled row, operation normalised, flagged risky and complete."""
     rows = ledger.unlabelled_rows(LedgerData(spark, folder, cfg).test_raw, cfg)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fraudscope.config import DEFAULT, RiskConfig
 from fraudscope.functions import normalise_operation
@@ -24,6 +25,23 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
+# How ledgers stand in CSV files: quotes are doubled inside quoted fields, white space counts, a backslash is plain text.
+CSV_FORMAT = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A headed CSV file, or a folder of such files with one column order, in the types of `schema`.
+
+    The header tells which field belongs to which column. An empty field is NULL and a
+    quoted empty field an empty text. A value that does not fit its type stops the read.
+    Texts may hold line breaks, so each file is read by one task: deliver large ledgers in many files.
+    """
+    header = spark.read.options(**CSV_FORMAT, multiLine=True).csv(path).columns
+    # With a null marker that no text holds, an empty text is not taken for NULL.
+    reader = spark.read.options(**CSV_FORMAT, multiLine=True, mode="FAILFAST", nullValue="\u0001", emptyValue="")
+    return reader.schema(T.StructType([schema[name] for name in header])).csv(path).select(*schema.names)
+
+
 def read_labelled(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, schemas.LABELLED)
 
