@@ -4,8 +4,9 @@ The model is a trie of byte contexts: for each context of up to ORDER bytes it h
 often each next byte followed. A byte that its longest known context has never been
 followed by costs an escape, then the context one byte shorter predicts it, leaving out
 the bytes that the longer one has already ruled out. A text's score is the sum of the
-logarithms over its bytes and one end mark. Counts come from all training texts; contexts
-too rare for the model's fixed size are left to the shorter ones.
+logarithms over its bytes and one end mark. Counts come from all training texts. Every task
+holds the part of the trie with the most frequent contexts. Bytes after any other context are
+sent to the rest of the trie, in shards, and the sums of their logarithms come back.
 
 Next to it stands a plain word model, so that a score can be judged against a simple base.
 """
@@ -17,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -26,9 +28,14 @@ from fraudscope.llm.tables import keep
 from fraudscope.llm.textbatch import LOWER, Texts, per_text, slices, word_hashes
 
 ORDER = 5
-# Entries (context and next byte) of the model, and words of the base that every task holds. Both are bounds on what is broadcast.
-MODEL_ENTRIES = 400_000
+# Entries (context and next byte) of the model, and words of the base that every task holds. Both are bounds on what is broadcast;
+# the others are looked up where they are stored, so the scores do not depend on these numbers.
+SHARED_ENTRIES = 1_000_000
 SHARED_WORDS = 250_000
+# About so many windows are looked up in one task, and so many that no training text had are scored in one.
+SHARD_WINDOWS, SHARD_UNSEEN = 1_000_000, 500_000
+# Windows are dealt to shards by their remainder after this prime.
+PRIME = 1_000_003
 # A task hands on its counts when it holds about this many entries.
 HELD_COUNTS = 1_000_000
 # Bytes that UTF-8 never uses: before a text's start, and its end.
@@ -88,23 +95,27 @@ def count_corpus(texts: DataFrame) -> DataFrame:
 
 
 def trie_entries(windows: DataFrame) -> DataFrame:
-    """For each context length: level, key (context and next byte), n, and `total`, how often the context occurred.
-
-    At most MODEL_ENTRIES rows: contexts must have occurred a number of times that is the same at all levels.
-    """
+    """The whole trie. For each context length: level, key (context and next byte), n, and `total`, how often the context occurred."""
     levels = F.explode(F.array(*[F.struct(F.lit(k).alias("level"), F.col("key").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1)).alias("part"))
                                  for k in range(ORDER + 1)]))
     entries = (windows.select("n", levels.alias("at")).groupBy("at.level", F.col("at.part").alias("key")).agg(F.sum("n").alias("n")))
     context = Window.partitionBy("level", F.shiftright("key", 8))
-    entries = keep(entries.withColumn("total", F.sum("n").over(context)), "trie")
+    return keep(entries.withColumn("total", F.sum("n").over(context)), "trie")
+
+
+def least_shared(entries: DataFrame) -> float:
+    """How often a context must have occurred to be held by every task, so that at most SHARED_ENTRIES entries are; 0 if all are.
+
+    The number is the same at all levels, so with a context all shorter ones are held.
+    """
     sizes = entries.groupBy(F.floor(F.log2("total") * 4).alias("power")).count().orderBy(F.desc("power")).collect()
     held, least = 0, 252
     for power, entries_here in sizes:
         held += entries_here
-        if held > MODEL_ENTRIES:
-            break
+        if held > SHARED_ENTRIES:
+            return 2.0 ** (least / 4)
         least = power
-    return entries.where(F.col("total") >= F.lit(2.0 ** (least / 4)))
+    return 0.0
 
 
 @dataclass
@@ -128,8 +139,11 @@ class Trie:
             self.entry_at, self.node_at = KeyTable(self.entries), KeyTable(self.nodes)
         return self
 
-    def score(self, windows: np.ndarray) -> np.ndarray:
-        """Logarithm (base 10) of the probability of each window's last byte after the bytes before it."""
+    def score(self, windows: np.ndarray, in_part: bool = False) -> np.ndarray:
+        """Logarithm (base 10) of the probability of each window's last byte after the bytes before it.
+
+        With `in_part` the trie is only a part of the model, and windows whose whole context it does not have get NaN.
+        """
         out = np.zeros(len(windows))
         left, ruled_out = np.arange(len(windows)), np.full(len(windows), -1)
         for level in range(ORDER, -1, -1):
@@ -143,6 +157,10 @@ class Trie:
             lost = ~found
             left, part, ruled_out = left[lost], part[lost], ruled_out[lost]
             node = self.node_at.find((part >> np.uint64(8)) | tag)
+            if in_part and level == ORDER:
+                held = node >= 0
+                out[left[~held]] = np.nan
+                left, ruled_out, node = left[held], ruled_out[held], node[held]
             fresh = ruled_out < 0
             out[left] += np.where(fresh, np.where(node >= 0, self.escape[node], 0.0), self.escape_on[ruled_out])
             ruled_out = node
@@ -175,12 +193,79 @@ def build_trie(table: pa.Table) -> Trie:
                 np.where(kinds_on > 0, np.log10(np.maximum(kinds_on, 1)) - rest, 0.0), -float(np.log10(max(1.0, SYMBOLS - root))))
 
 
+class SharedTrie:
+    """Entries of the trie to send to all tasks; each worker builds its model from them once."""
+
+    def __init__(self, table: pa.Table) -> None:
+        self.table, self.built = table, None
+
+    def trie(self) -> Trie:
+        if self.built is None:
+            self.built = build_trie(self.table).ready()
+        return self.built
+
+
+def _score_unseen(texts: DataFrame, entries: DataFrame, least: float, shared: Broadcast) -> DataFrame:
+    """Key and score of the windows of `texts` that no training text had, where their context is not in the shared part.
+
+    A shard of windows gets the entries of all their contexts, short and long, and scores them with the trie these make.
+    """
+    def outside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value.trie()
+        for batch in batches:
+            yield batch.filter(pa.array(np.isnan(model.score(np.asarray(batch.column(0)).view(np.uint64), in_part=True))))
+
+    def score(windows: pa.Table, known: pa.Table) -> pa.Table:
+        held = shared.value.table
+        model = build_trie(pa.concat_tables([held, known.select(held.column_names).cast(held.schema)])).ready()
+        keys = windows["key"].to_numpy()
+        return pa.table({"key": keys, "score": model.score(keys.view(np.uint64))})
+
+    found = count_corpus(texts).where(F.col("kind") == BYTES).select("key").mapInArrow(outside, "key long")
+    unseen = keep(found.join(entries.where(F.col("level") == ORDER).select("key"), "key", "left_anti"), "unseen-windows")
+    unseen = unseen.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(unseen.count() // SHARD_UNSEEN + 1)))
+    contexts = F.explode(F.array(*[F.struct(F.lit(k).alias("level"), F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * k) - 1)).alias("context"))
+                                   for k in range(ORDER + 1)]))
+    wanted = unseen.select(F.col("shard").alias("its_shard"), contexts.alias("at")).select("its_shard", "at.*").distinct()
+    known = (entries.where(F.col("total") < least).withColumn("context", F.shiftright("key", 8)).join(wanted, ["level", "context"])
+             .select("its_shard", "level", "key", "n", "total"))
+    return unseen.groupBy("shard").cogroup(known.groupBy("its_shard")).applyInArrow(score, "key long, score double")
+
+
+def _look_up(scored: DataFrame, scores: DataFrame) -> DataFrame:
+    """For each row of `scored` (row, far: an array of windows) the sum of their `scores` (key, score): row, more."""
+    shards = (scored.agg(F.sum(F.size("far"))).first()[0] or 0) // SHARD_WINDOWS + 1
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = np.asarray(batch.column(1).flatten())
+            rows = np.repeat(np.asarray(batch.column(0)), np.asarray(batch.column(1).value_lengths()))
+            shard = keys % PRIME % shards
+            order = np.argsort(shard, kind="stable")
+            at = np.searchsorted(shard[order], np.arange(shards + 1)).astype(np.int32)
+            full = np.flatnonzero(np.diff(at))
+            bounds = pa.array(np.append(at[full], at[-1]).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([pa.array(full), *(pa.ListArray.from_arrays(bounds, pa.array(v[order])) for v in (rows, keys))],
+                                             ["shard", "rows", "keys"])
+
+    def add(sent: pa.Table, known: pa.Table) -> pa.Table:
+        rows, keys = (np.concatenate([np.zeros(0, np.int64), *(chunk.flatten().to_numpy() for chunk in sent[name].chunks)]) for name in ("rows", "keys"))
+        rows, of = np.unique(rows, return_inverse=True)
+        at = KeyTable(known["key"].to_numpy().view(np.uint64)).find(keys.view(np.uint64))
+        return pa.table({"row": rows, "more": np.bincount(of, weights=known["score"].to_numpy()[at], minlength=len(rows))})
+
+    sent = scored.select("row", "far").where(F.size("far") > 0).mapInArrow(deal, "shard long, rows array<long>, keys array<long>")
+    dealt = scores.select((F.col("key") % PRIME % shards).alias("shard"), "key", "score")
+    return (sent.groupBy("shard").cogroup(dealt.groupBy("shard")).applyInArrow(add, "row long, more double")
+            .groupBy("row").agg(F.sum("more").alias("more")))
+
+
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """One row per document: doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score.
 
     Both models learn from the documents outside `held_out`. A-Z count as a-z. Tokens of the
     base are the words and one end per text; a null text is empty and has just the end.
-    Words outside the shared table are looked up in a join, so every count is exact.
+    Words and contexts outside the shared tables are looked up where they are stored, so every count is exact.
     """
     context = docs.sparkSession.sparkContext
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), held_out.alias("held_out"), "text")
@@ -190,7 +275,9 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     n_texts = training.count()
     sums = word_counts.agg(F.count("*"), F.sum("n")).first()
     vocabulary, tokens = sums[0] + (n_texts > 0), (sums[1] or 0) + n_texts
-    trie = context.broadcast(build_trie(trie_entries(counts.where(F.col("kind") == BYTES)).toArrow()))
+    entries = trie_entries(counts.where(F.col("kind") == BYTES))
+    least_total = least_shared(entries)
+    trie = context.broadcast(SharedTrie(entries.where(F.col("total") >= least_total).toArrow()))
     least = 0
     if vocabulary > SHARED_WORDS:
         least = word_counts.agg(F.percentile_approx("n", 1 - 0.99 * SHARED_WORDS / vocabulary, 10_000)).first()[0]
@@ -198,11 +285,14 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     shared = context.broadcast((frequent["key"].to_numpy().view(np.uint64), np.log10(frequent["n"].to_numpy() + 1)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, (keys, logs) = trie.value.ready(), shared.value
+        model, (keys, logs) = trie.value.trie(), shared.value
         table, logs = KeyTable(keys), np.append(logs, 0.0)
         for batch in batches:
             for part in slices(batch.column(2)):
                 windows, begins = byte_windows(part)
+                scores = model.score(windows, in_part=least_total > 0)
+                far = np.isnan(scores)
+                far_at = np.append(0, np.cumsum(far))[begins].astype(np.int32)
                 hashes, at = word_hashes(part)
                 found = table.find(hashes)
                 rare = found < 0
@@ -210,14 +300,22 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(part.first, len(part)), batch.column(1).slice(part.first, len(part)),
                     pa.array(np.diff(at).astype(np.int64) + 1), pa.array(per_text(~rare, at)), pa.array(per_text(logs[found], at)),
-                    pa.array(per_text(model.score(windows), begins)),
-                    pa.ListArray.from_arrays(pa.array(rare_at), pa.array(hashes[rare].view(np.int64)))],
-                    ["doc_id", "held_out", "n_tokens", "known", "logs", "score", "rare"])
+                    pa.array(per_text(np.where(far, 0.0, scores), begins)),
+                    pa.ListArray.from_arrays(pa.array(rare_at), pa.array(hashes[rare].view(np.int64))),
+                    pa.ListArray.from_arrays(pa.array(far_at), pa.array(windows[far].view(np.int64)))],
+                    ["doc_id", "held_out", "n_tokens", "known", "logs", "score", "rare", "far"])
 
-    scored = keep(docs.mapInArrow(score, "doc_id long, held_out boolean, n_tokens long, known long, logs double, score double, rare array<long>")
+    scored = keep(docs.mapInArrow(score, "doc_id long, held_out boolean, n_tokens long, known long, logs double, score double, "
+                                         "rare array<long>, far array<long>")
                   .withColumn("row", F.monotonically_increasing_id()), "scores")
     rare = (scored.select("row", F.explode("rare").alias("key")).join(word_counts.where(F.col("n") <= least), "key")
             .groupBy("row").agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs")))
+    if least_total > 0:
+        seen = (entries.where((F.col("level") == ORDER) & (F.col("total") < least_total))
+                .select("key", F.log10((2 * F.col("n") - 1) / (2 * F.col("total"))).alias("score")))
+        others = docs.where(F.coalesce("held_out", F.lit(True))).select("text")
+        more = _look_up(scored, seen.union(_score_unseen(others, entries, least_total, trie)))
+        scored = scored.join(more, "row", "left").withColumn("score", F.col("score") + F.coalesce("more", F.lit(0.0)))
     end = float(np.log10(n_texts + 1))
     share = float(np.log10(tokens + vocabulary + 1))
     return scored.join(rare, "row", "left").select(

@@ -155,6 +155,16 @@ def test_scores_cover_all_rows(docs):
     assert len(found) == len(ROWS) and all(row.score < 0 and row.n_known <= row.n_tokens for row in found)
 
 
+def test_scores_do_not_depend_on_the_shared_part(docs, monkeypatch):
+    """Contexts that are too rare to be sent to every task count as much as the others, also for texts outside the training."""
+    held_out = F.coalesce(F.col("doc_id").isin(2, 7, 11), F.lit(False))
+    want = sorted(row.score for row in ppm.score_texts(docs, held_out).collect())
+    monkeypatch.setattr(ppm, "SHARED_ENTRIES", 300)
+    monkeypatch.setattr(ppm, "SHARD_WINDOWS", 10_000)
+    monkeypatch.setattr(ppm, "SHARD_UNSEEN", 50)
+    assert sorted(row.score for row in ppm.score_texts(docs, held_out).collect()) == pytest.approx(want, rel=1e-9)
+
+
 def test_quality_rules(docs):
     clean = "\n".join(" ".join(f"word{k}n{j}" for k in range(12)) + "." for j in range(8))
     assert not quality_rules.line_fails(b"A plain sentence stands here.")
