@@ -27,6 +27,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 SHARED_WORDS, SHARED_BYTES = 500_000, 48
 # A task hands on its word counts when it holds this many distinct words.
 COUNTED_WORDS = 300_000
+# Bytes of the number of tokens that stands before a word's ids.
+COUNT_BYTES = 8
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -59,7 +61,7 @@ def count_words(docs: DataFrame, pattern: str) -> DataFrame:
 
 
 def encode_words(words: DataFrame, tokens: list[bytes]) -> DataFrame:
-    """`words` (word, n) with `ids`: how many tokens the word has, then their ids, as numbers of type `id_type`."""
+    """`words` (word, n) with `ids`: how many tokens the word has in COUNT_BYTES bytes, then their ids as numbers of type `id_type`."""
     kind = id_type(tokens)
     shared = words.sparkSession.sparkContext.broadcast(tokens)
 
@@ -71,7 +73,7 @@ def encode_words(words: DataFrame, tokens: list[bytes]) -> DataFrame:
         coder = tiktoken.Encoding("words", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
         for batch in batches:
             coded = map(coder.encode_ordinary, batch.column(0).to_pylist())
-            ids = [np.array([len(own), *own], dtype=kind).tobytes() for own in coded]
+            ids = [len(own).to_bytes(COUNT_BYTES, "little") + np.array(own, dtype=kind).tobytes() for own in coded]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(ids, pa.binary())], ["word", "n", "ids"])
 
     return words.mapInArrow(encode, "word string, n long, ids binary")
@@ -132,15 +134,16 @@ def encode(docs: DataFrame, tokens: list[bytes], pattern: str = PATTERN, digests
 
         split, table, names = regex.compile(pattern).findall, token_bytes.value, list(map(str, range(len(token_bytes.value))))
         kind = id_type(table)
-        known = {word: ids[kind.itemsize:] for word, ids in zip(*shared.value)}.get
+        known = {word: ids[COUNT_BYTES:] for word, ids in zip(*shared.value)}.get
         for batch in batches:
             sizes, first, second = [], [], []
             for text, rare in zip(batch.column(1), batch.column(2)):
                 parts = list(map(known, split(text.as_py() or "")))
-                others, at = np.frombuffer(rare.as_py() or b"", dtype=kind), 0
+                others, at = rare.as_py() or b"", 0
                 for place in [k for k, part in enumerate(parts) if part is None]:
-                    end = at + 1 + int(others[at])
-                    parts[place] = others[at + 1:end].tobytes()
+                    first_id = at + COUNT_BYTES
+                    end = first_id + int.from_bytes(others[at:first_id], "little") * kind.itemsize
+                    parts[place] = others[first_id:end]
                     at = end
                 ids = np.frombuffer(b"".join(parts), dtype=kind)
                 sizes.append(len(ids))

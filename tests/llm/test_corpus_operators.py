@@ -141,6 +141,14 @@ def test_tokens(docs, monkeypatch, shared):
     assert Counter(map(tuple, bpe.decode(encoded, tokens).collect())) == Counter((i, t or "") for i, t, _ in ROWS)
 
 
+def test_tokens_of_one_very_long_word(spark):
+    """A made-up text without a break whose one word has more tokens than two bytes can count."""
+    text = "acgt" * 17_000
+    table = spark.createDataFrame([(1, text + " end"), (2, "end")], "doc_id long, text string")
+    found = {row.doc_id: row for row in bpe.encode(table, [bytes([k]) for k in range(256)]).collect()}
+    assert found[1].n_tokens == len(text) + 4 and bytes(found[1].ids) == (text + " end").encode() and bytes(found[2].ids) == b"end"
+
+
 def test_next_byte_probabilities_add_up(docs):
     counts = ppm.keep(ppm.count_corpus(docs.where("doc_id != 11").select("text")))
     trie = ppm.build_trie(ppm.trie_entries(counts.where(F.col("kind") == ppm.BYTES)).toArrow()).ready()
