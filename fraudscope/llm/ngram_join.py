@@ -11,11 +11,15 @@ differ. Only links that join groups not yet joined leave a list, so a large grou
 copies gives as many rows as it has members, not pairs. Those links are then checked
 against the whole sets. If one fails, its list is gone through again for every other link
 that could join the two sides.
+
+A long list is dealt into blocks. Links are found within the blocks first, then between one
+set of each group so found. Only where a list still has several groups are its blocks
+compared: the sets outside its largest group then go to every block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations
 from math import comb
 
@@ -30,7 +34,7 @@ from fraudscope.llm.textbatch import mix, shingle_sets, slices
 
 # Cells of the frequency table by which rare n-grams are told from common ones, and bits of a parity bitmap.
 CELL_BITS, PARITY_BITS = 18, 512
-# A list is worked on in pairs of blocks of about this many sets.
+# A longer list is worked on in blocks of about this many sets.
 BLOCK_SETS = 4096
 # No set is enumerated that has more subsets than this.
 MOST_SUBSETS = 300
@@ -116,7 +120,7 @@ def across(sizes: np.ndarray, bits: np.ndarray, roots: np.ndarray, percent: int)
 
 
 def _link_lists(lists: DataFrame, percent: int, every: bool) -> DataFrame:
-    """Possible links (a, b, key) of `lists` (key, i, j, set_id, n, parity, root): a forest of each list, or every one between roots."""
+    """Possible links (a, b, key) between roots in `lists` (key, i, j, set_id, n, parity, root): enough to join each list, or every one."""
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def of(table: pa.Table) -> pa.RecordBatch:
             key, i, j, ids, sizes, roots = (table[k].to_numpy() for k in (0, 1, 2, 3, 4, 6))
@@ -127,6 +131,7 @@ def _link_lists(lists: DataFrame, percent: int, every: bool) -> DataFrame:
                 if end - start > 1:
                     own = slice(start, end)
                     links = across(sizes[own], bits[own], roots[own], percent) if every else forest(sizes[own], bits[own], percent)
+                    links = [(x, y) for x, y in links if roots[start + x] != roots[start + y]]
                     a.extend(ids[start + x] for x, _ in links)
                     b.extend(ids[start + y] for _, y in links)
                     at.extend([key[start]] * len(links))
@@ -229,6 +234,28 @@ def _check(links: DataFrame, docs: DataFrame, members: DataFrame, width: int, pe
     return keep(pairs.select("a", "b", "key", "x", "y").mapInArrow(compare, "a long, b long, key long, holds boolean"), "checked-links")
 
 
+def _with_roots(lists: DataFrame, roots: DataFrame) -> DataFrame:
+    return (lists.drop("root").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+            .withColumn("root", F.coalesce("root", "set_id")))
+
+
+def _join_blocks(long: DataFrame, good: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Checked links between the blocks of long lists, and the rows in which any two sets of a list that `good` links leave apart meet."""
+    block = F.pmod(F.xxhash64("set_id", "key"), F.ceil(F.col("roots") / BLOCK_SETS)).cast("int")
+    firsts = keep(_with_roots(long, connected_components(good)).groupBy("key", "root")
+                  .agg(F.min(F.struct("set_id", "n", "parity")).alias("first")), "first-of-groups")
+    several = firsts.groupBy("key").agg(F.count("*").alias("roots")).where("roots > 1")
+    between = compare(keep(firsts.join(several, "key").select("key", "root", "roots", "first.*")
+                           .withColumn("i", block).withColumn("j", F.lit(1)), "lists-of-groups"))
+    good = good.select("a", "b").union(between.where("holds").select("a", "b"))
+    grouped = keep(_with_roots(long, connected_components(good)), "long-lists")
+    largest = keep(grouped.groupBy("key", "root").agg(F.count("*").alias("sets")).groupBy("key")
+                   .agg(F.max_by("root", "sets").alias("largest"), F.count("*").alias("roots")).where("roots > 1"), "largest-groups")
+    to = F.when(F.col("root") == F.col("largest"), F.array("i")).otherwise(F.sequence(F.lit(0), F.col("blocks") - 1))
+    apart = keep(grouped.join(sized(largest), "key").withColumn("i", F.explode(to)).withColumn("j", F.lit(2)).select(*long.columns), "lists-apart")
+    return keep(between.where("holds").union(compare(apart)), "links-between-blocks"), apart
+
+
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: doc_id, text_hash, n_shingles, set_id, component_id.
 
@@ -249,16 +276,20 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     shared = keep(entries.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"), F.count("*").alias("entries"))
               .where("low != high").select("key", F.ceil(F.col("entries") / BLOCK_SETS).cast("int").alias("blocks")), "shared-lists")
     met = entries.join(sized(shared, 64 << 20), "key").distinct()
-    block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    # A set stands in every pair of blocks that holds its own.
-    partner = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    placed = (met.withColumn("own", block).withColumn("other", partner)
-              .select("key", "set_id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+    # Lists are dealt differently, so that sets which share several lists soon meet.
+    block = F.pmod(F.xxhash64("set_id", "key"), F.col("blocks")).cast("int")
+    placed = met.select("key", "set_id", "blocks", block.alias("i"), F.lit(0).alias("j"))
     about = entered.select("set_id", "n", "parity").dropDuplicates(["set_id"])
     lists = keep(placed.join(about, "set_id").withColumn("root", F.col("set_id")), "lists")
 
-    links = keep(_link_lists(lists, percent, every=False).groupBy("a", "b").agg(F.min("key").alias("key")), "links")
-    checked = _check(links, docs, members, width, percent)
+    def compare(some: DataFrame) -> DataFrame:
+        links = keep(_link_lists(some, percent, every=False).groupBy("a", "b").agg(F.min("key").alias("key")), "links")
+        return _check(links, docs, members, width, percent)
+
+    checked, long = compare(lists), lists.where("blocks > 1")
+    if long.head(1):
+        between, apart = _join_blocks(long, checked.where("holds"), compare)
+        checked, lists = checked.union(between), lists.where("blocks = 1").unionByName(apart)
     good = checked.where("holds")
     roots = connected_components(good)
     failed = checked.where("not holds").select("a", "b")
@@ -267,8 +298,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         again = keep(failed.join(lists.select(F.col("set_id").alias("a"), "key", "i", "j"), "a")
                      .join(lists.select(F.col("set_id").alias("b"), "key", "i", "j"), ["b", "key", "i", "j"])
                      .select("key", "i", "j").distinct(), "lists-again")
-        regrouped = (lists.drop("root").join(again, ["key", "i", "j"]).join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-                     .withColumn("root", F.coalesce("root", "set_id")))
+        regrouped = _with_roots(lists.join(again, ["key", "i", "j"]), roots)
         more = keep(_link_lists(regrouped, percent, every=True).groupBy("a", "b").agg(F.min("key").alias("key")), "more-links")
         roots = connected_components(good.select("a", "b").union(_check(more, docs, members, width, percent).where("holds").select("a", "b")))
     # A text without words stands alone: its set_id is shared, so it is left out of all groups.

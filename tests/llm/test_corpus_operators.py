@@ -74,8 +74,10 @@ def test_similar_groups(docs, width, percent):
     assert Counter((row.doc_id, row.n_shingles, row.component_id) for row in found.collect()) == want
 
 
-def test_failed_links_do_not_lose_others(spark):
+@pytest.mark.parametrize("block_sets", [4096, 16])
+def test_failed_links_do_not_lose_others(spark, monkeypatch, block_sets):
     """Many near copies with edits of their own: links just under the threshold stand beside good ones."""
+    monkeypatch.setattr(ngram_join, "BLOCK_SETS", block_sets)
     rng = np.random.default_rng(5)
     texts = []
     for _ in range(120):
@@ -94,6 +96,25 @@ def test_failed_links_do_not_lose_others(spark):
     assert {row.doc_id: row.component_id for row in ngram_join.similar_groups(table, 3, 90).collect()} == dict(enumerate(root))
 
 
+def test_long_lists_do_not_grow_with_their_blocks(spark, monkeypatch):
+    """Near copies that all share most n-grams: each stands in a list a few times, however many blocks the list has."""
+    words = [f"v{k}" for k in range(100)]
+    texts = [" ".join([*words, f"own{k}"]) for k in range(300)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows, link = [], ngram_join._link_lists
+
+    def counted(lists, *args, **kwargs):
+        rows[-1] += lists.count()
+        return link(lists, *args, **kwargs)
+
+    monkeypatch.setattr(ngram_join, "_link_lists", counted)
+    for block_sets in (4096, 10):
+        monkeypatch.setattr(ngram_join, "BLOCK_SETS", block_sets)
+        rows.append(0)
+        assert {row.component_id for row in ngram_join.similar_groups(table, 3, 90).collect()} == {0}
+    assert 0 < rows[1] <= 3 * rows[0]
+
+
 def test_repeated_passages(docs):
     first, end = {}, 1 << 63
     for doc_id, text, _ in ROWS:
