@@ -110,7 +110,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     The lower half of the doc_id range is taken as history and the upper half as arrivals,
     so the document that stays is the one with the smallest doc_id. A null doc_id comes
     last; a group of only null ids has a null keep_id. Of rows that repeat doc_id and text,
-    one is kept; `spare` marks the others. Null texts count as empty. An empty table gives no rows.
+    one is kept; `spare` marks the others with just its text. Null texts count as empty. An empty table gives no rows.
     """
     rows = keep(docs.select(F.col("doc_id").cast("long").alias("doc_id"), normalised_digest().alias("digest"),
                             text_hash().alias("text_hash")), "digests")
@@ -118,12 +118,13 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     middle = (ends[0] + ends[1]) // 2 if ends[0] is not None else 0
     early = F.coalesce(F.col("doc_id") <= middle, F.lit(False))
     groups = keep(merge(rows.where(early), rows.where(~early)), "digest-groups")
-    again = F.row_number().over(Window.partitionBy("digest", "doc_id").orderBy("text_hash"))
-    rows = keep(rows.withColumn("again", again), "digests-numbered")
+    same_id = Window.partitionBy("digest", "doc_id").orderBy("text_hash")
+    rows = keep(rows.withColumn("again", F.row_number().over(same_id))
+                .withColumn("as_kept", F.col("text_hash") == F.first("text_hash").over(same_id)), "digests-numbered")
     winner = F.col("doc_id").eqNullSafe(F.col("keep_id"))
     return (rows.join(groups, "digest")
             .select("doc_id", "keep_id", F.col("copies").alias("group_size"), (winner & (F.col("again") == 1)).alias("kept"),
-                    F.col("digest").alias("text_sha256"), "text_hash", (winner & (F.col("again") > 1)).alias("spare")))
+                    F.col("digest").alias("text_sha256"), "text_hash", (winner & (F.col("again") > 1) & F.col("as_kept")).alias("spare")))
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:

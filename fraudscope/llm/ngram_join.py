@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from fraudscope.llm.components import connected_components
 from fraudscope.llm.tables import drop_listed, keep, sized, text_hash
@@ -257,7 +258,7 @@ def _join_blocks(long: DataFrame, good: DataFrame, compare: Callable[[DataFrame]
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """One row per document: doc_id, text_hash, n_shingles, set_id, component_id.
+    """One row per document: doc_id, text_hash, n_shingles, set_id, root (the same in all of a group), component_id.
 
     Two documents are linked if 100 * shared n-grams >= `percent` * n-grams of either.
     `component_id` is the smallest doc_id that links lead to, the document's own included.
@@ -305,14 +306,17 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     grouped = keep(members.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id")), "grouped")
     named = keep(grouped.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id")), "components-named")
     return grouped.join(named, "root", "left").select(
-        "doc_id", "text_hash", "n_shingles", "set_id",
+        "doc_id", "text_hash", "n_shingles", "set_id", "root",
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group, the one with the smallest doc_id, with all its columns. Texts without words all stay."""
     found = similar_groups(docs, width, percent)
-    own = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    # Several texts of a group may have its smallest doc_id; one of them stays.
+    chosen = F.min("text_hash").over(Window.partitionBy("root", "doc_id"))
+    found = found.withColumn("chosen", (F.col("n_shingles") == 0) | (F.col("text_hash") == chosen))
+    own = F.col("doc_id").eqNullSafe(F.col("component_id")) & F.col("chosen")
     rows = found.groupBy("doc_id", "text_hash").agg(F.max((~own).cast("int")).alias("copy"), F.max("n_shingles").alias("n"), F.count("*").alias("rows"))
     dropped = rows.where("copy = 1 or (rows > 1 and n > 0)").select("doc_id", "text_hash", (F.col("copy") == 0).alias("spare"))
     return drop_listed(docs, keep(dropped, "near-copies"))

@@ -47,6 +47,14 @@ def test_exact_duplicates(docs):
     assert stay.columns == docs.columns and stay.count() == len(groups)
 
 
+def test_one_text_stays_where_copies_share_their_number(spark):
+    """Texts that differ only in white space, under one doc_id; another text under that number is no copy."""
+    rows = [(1, BASE), (1, BASE.replace(" ", "  ")), (1, BASE), (1, "quite another text"), (2, BASE)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    for drop in (exact_dedup.drop_exact_duplicates, ngram_join.drop_near_duplicates):
+        assert sorted((row.doc_id, row.text.split()[0]) for row in drop(table).collect()) == [(1, "quite"), (1, "word0")]
+
+
 def test_index_keeps_the_historical_document(spark):
     history = spark.createDataFrame([(50, "a"), (51, "a"), (52, "b")], "doc_id long, text string")
     arrivals = spark.createDataFrame([(1, "b"), (3, "c"), (2, "c")], "doc_id long, text string")
