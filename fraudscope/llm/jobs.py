@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudscope.llm import bpe, exact_dedup, line_dedup, mixing, ngram_join, passage_dedup, ppm, quality_classifier, quality_rules
+from fraudscope.llm import (bpe, exact_dedup, line_dedup, manifest, mixing, ngram_join, passage_dedup, ppm,
+                            prefix_trie, quality_classifier, quality_rules, tables, toxicity)
 
 # The default tokenizer, in the folder that TOKENIZER_DIR names.
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -66,3 +67,33 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def boilerplate_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that stand in at least eight sources."""
     return line_dedup.remove_boilerplate(read_table(spark, folder, "documents"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle proof for every document, checked against texts of which a fifth were altered to small letters."""
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    small = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    docs = read_table(spark, folder, "documents")
+    return manifest.dataset_manifest(docs, F.when(altered, small).otherwise(F.col("text")))
+
+
+def shared_openings(spark: SparkSession, folder: str) -> DataFrame:
+    """The prefix trie of conversations that continue others.
+
+    Up to five turns of every hundredth conversation open those that follow it, as in branches of one chat:
+    conversation c starts with the first crc32(c) mod 6 turns of conversation c - c mod 100, then goes on with
+    its own turns from that point.
+    """
+    own = tables.keep(prefix_trie.sequences(read_table(spark, folder, "conversations")), "conversations")
+    base = F.col("conv_id") - F.col("conv_id") % 100
+    taken = (F.crc32(F.col("conv_id").cast("string").cast("binary")) % 6).cast("int")
+    heads = own.where("conv_id % 100 = 0").select(F.col("conv_id").alias("base"), F.slice("marks", 1, 5).alias("head"))
+    joined = own.withColumn("base", base).withColumn("taken", taken).join(heads, "base", "left")
+    opening = F.coalesce(F.slice("head", F.lit(1), F.col("taken")), F.array().cast("array<string>"))
+    rest = F.slice("marks", F.col("taken") + 1, F.greatest(F.size("marks") - F.col("taken"), F.lit(0)))
+    return prefix_trie.prefix_trie(joined.select("conv_id", F.concat(opening, rest).alias("marks")))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learnt from the labelled ones outside the held-out quarter."""
+    return toxicity.score_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
