@@ -34,8 +34,8 @@ class RiskConfig:
     # Early stopping: patience and cap on the number of trees.
     patience: int = 100
     max_trees: int = 3000
-    # First tree budget tried by early stopping; doubled until the patience rule ends the curve.
-    first_budget: int = 150
+    # Trees that early stopping adds at a time before it measures them.
+    tree_step: int = 50
     # Final tree count: max(min_final_trees, floor(tree_scale * median best count)).
     min_final_trees: int = 50
     tree_scale: float = 1.3
@@ -43,13 +43,11 @@ class RiskConfig:
     seeds_a: tuple[int, ...] = (42, 123, 777)
     seeds_b: tuple[int, ...] = (42, 99)
     backtest_seed: int = 42
-    # Learners fitted at the same time; their many short Spark jobs share the executors.
-    parallel_fits: int = 6
+    # Backtest folds worked on at the same time; their many short Spark jobs share the executors.
+    parallel_fits: int = 3
     learning_rate: float = 0.03
     # The backtest mean AP a run must reach before its scores may replace the published ones.
     gate_bar: float = 0.361
-    # Partitions of the learners' feature matrix; raise it with the data (about 250,000 rows each work well).
-    matrix_partitions: int = 2
     # Value given to missing features in the learners' numeric input.
     missing_value: float = -999.0
     # Allowed rank error of the approximate quantiles, as a share of the group size.

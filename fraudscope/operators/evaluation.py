@@ -64,7 +64,7 @@ def average_precision(scored: DataFrame, group_cols: list[str], score_col: str =
     out = ranked.groupBy(*group_cols).agg(F.sum("_n").alias("n_rows"), F.sum("_tp").alias("n_frauds"),
                                           F.sum(term).alias("_ap"))
     return out.select(*group_cols, F.col("n_rows").cast("long"), F.col("n_frauds").cast("long"),
-                      F.when(F.col("n_frauds") > 0, F.col("_ap")).cast("double").alias("ap"))
+                      F.when(F.col("n_frauds") > 0, F.least(F.col("_ap"), F.lit(1.0))).cast("double").alias("ap"))
 
 
 def attach_fold_scores(valid: DataFrame, fold_scores: DataFrame) -> DataFrame:

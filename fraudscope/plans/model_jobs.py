@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from concurrent.futures import ThreadPoolExecutor
-from functools import cached_property, partial, reduce
+from functools import cached_property, reduce
 from statistics import median
 
 from pyspark import inheritable_thread_target
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudscope.config import DEFAULT, RiskConfig
+from fraudscope.operators import boosting
 from fraudscope.operators import evaluation as E
 from fraudscope.operators import features as X
 from fraudscope.operators import models as M
@@ -26,8 +27,9 @@ from fraudscope.operators import publish as U
 from fraudscope.operators.enrich import ProfileSnapshot, build_snapshot
 from fraudscope.plans import score_jobs
 from fraudscope.plans.context import LedgerData
-from fraudscope.session import checkpoint_dir, output_path
-from fraudscope.sources import ledger
+from fraudscope.operators.trees import Tree
+from fraudscope.session import output_path, stored, table_version
+from fraudscope.sources import ledger, schemas
 
 
 class Fold:
@@ -42,7 +44,7 @@ class Fold:
         self._valid = risky.where(F.col("period") >= cut)
         self._snapshot = build_snapshot(history.where(F.col("period") < first_stop), cfg)
         self.valid = history.where(F.col("period") >= cut).select("id", "fraud_flag")
-        self.stops: dict[str, M.StopResult] = {}
+        self.learners: dict[str, M.Stopped] = {}
 
     @cached_property
     def train(self) -> DataFrame:
@@ -56,64 +58,57 @@ class Fold:
     def valid_risky(self) -> DataFrame:
         return _matrix(X.build_features(self._valid, self._snapshot, cfg=self.cfg), self.cfg)
 
-    def fit(self, name: str) -> None:
-        self.stops[name] = M.early_stopped_fit(self.train, self.stop, name, self.cfg.backtest_seed, self.cfg)
+    def fit(self, names: tuple[str, ...]) -> None:
+        """Fit those of the learners that aren't fitted yet, side by side."""
+        missing = tuple(name for name in names if name not in self.learners)
+        if missing:
+            self.learners |= M.early_stopped_fit(self.train, self.stop, X.feature_columns(), missing,
+                                                 self.cfg.backtest_seed, self.cfg)
 
-    def predictions(self, name: str) -> DataFrame:
-        """(id, p_<learner>) of the risky validation rows."""
-        stopped = self.stops[name]
-        scored = M.predict(stopped.model, self.valid_risky, ["id"], trees=stopped.best_trees)
-        return scored.withColumnRenamed("p", f"p_{name}")
-
-    @cached_property
-    def scores(self) -> DataFrame:
-        """(id, p_a, p_b) of the risky validation rows."""
-        return self.predictions("a").join(self.predictions("b"), "id").checkpoint(eager=True)
+    def scores(self, rows: DataFrame, names: tuple[str, ...] = M.LEARNERS) -> DataFrame:
+        """(id, fraud_flag, p_a, p_b) of rows of one of the fold's matrices, for the learners `names`."""
+        models = {f"p_{name}": self.learners[name].best for name in names}
+        return boosting.score(rows, X.feature_columns(), models, ["id", "fraud_flag"])
 
 
 _FOLDS: dict = {}
 
 
-def _matrix(df: DataFrame, cfg: RiskConfig, weights: bool = False) -> DataFrame:
-    keep = ["id", "fraud_flag"] + (["weight"] if weights else [])
-    return M.assemble(df, X.feature_columns(), keep, cfg)
+def _matrix(df: DataFrame, cfg: RiskConfig, keep: tuple[str, ...] = ("id", "fraud_flag")) -> DataFrame:
+    """The learners' numeric input, stored: boosting and scoring read it without redoing the feature joins."""
+    return stored(df.select(*keep, *M.to_matrix_columns(X.feature_columns(), cfg)), "matrix")
 
 
 def _training_matrix(rows: DataFrame, snap: ProfileSnapshot, cfg: RiskConfig) -> DataFrame:
     """Leave-one-out features of labelled risky rows with their class weights."""
     weighted = E.class_weights(rows.withColumn("_g", F.lit(0)), ["_g"]).drop("_g")
-    return _matrix(X.build_features(weighted, snap, loo=True, cfg=cfg, keep=["id", "weight"]), cfg, weights=True)
-
-
-def _together(spark: SparkSession, cfg: RiskConfig, calls: list) -> list:
-    """The results of `calls`, run from several threads so that their short Spark jobs overlap."""
-    with ThreadPoolExecutor(cfg.parallel_fits) as pool:
-        return [done.result() for done in [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]]
+    features = X.build_features(weighted, snap, loo=True, cfg=cfg, keep=["id", "weight"])
+    return _matrix(features, cfg, ("id", "fraud_flag", "weight"))
 
 
 def fitted_folds(data: LedgerData, learners: tuple[str, ...] = M.LEARNERS,
                  cuts: tuple[int, ...] | None = None) -> list[Fold]:
     """The folds of `cuts` (default: all) with these learners fitted.
 
-    Memoised per session and folder, so later jobs fit only what is missing.
+    Kept for the session as long as the ledger's file stays the same, so later jobs fit only what is missing.
     """
-    keys = [(id(data.spark), data.folder, data.cfg, cut) for cut in cuts or data.cfg.cuts]
+    version = table_version(data.spark, data.path("ledger_train"))
+    keys = [(id(data.spark), data.folder, version, data.cfg, cut) for cut in cuts or data.cfg.cuts]
     missing = [key for key in keys if key not in _FOLDS]
-    if missing:
-        checkpoint_dir(data.spark)
-        history = data.stored_history
-        calls = [partial(Fold, history, key[-1], data.cfg) for key in missing]
-        _FOLDS.update(zip(missing, _together(data.spark, data.cfg, calls)))
-    folds = [_FOLDS[key] for key in keys]
-    todo = [(f, name) for f in folds for name in learners if name not in f.stops]
-    waiting = list({f.cut: f for f, _ in todo}.values())
-    _together(data.spark, data.cfg, [partial(getattr, f, part) for f in waiting for part in ("train", "stop")])
-    _together(data.spark, data.cfg, [partial(f.fit, name) for f, name in todo])
-    return folds
+    history = data.stored_history if missing else None
+
+    def fold(key: tuple) -> Fold:
+        if key not in _FOLDS:
+            _FOLDS[key] = Fold(history, key[-1], data.cfg)
+        _FOLDS[key].fit(learners)
+        return _FOLDS[key]
+
+    with ThreadPoolExecutor(data.cfg.parallel_fits) as pool:    # the folds' short Spark jobs overlap
+        return [done.result() for done in [pool.submit(inheritable_thread_target(data.spark)(fold), key) for key in keys]]
 
 
 def fit_booster(spark: SparkSession, folder: str, cfg: RiskConfig, name: str) -> DataFrame:
-    parts = [f.predictions(name).select(F.lit(f.cut).cast("int").alias("cut"), "id", F.col(f"p_{name}").alias("p"))
+    parts = [f.scores(f.valid_risky, (name,)).select(F.lit(f.cut).cast("int").alias("cut"), "id", F.col(f"p_{name}").alias("p"))
              for f in fitted_folds(LedgerData(spark, folder, cfg), (name,))]
     return reduce(DataFrame.unionByName, parts)
 
@@ -130,23 +125,34 @@ def fit_booster_b(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT) -
 
 def early_stop(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """Each learner's tree count per fold, chosen on the fold's stop window."""
-    rows = [(f.cut, name, f.stops[name].best_trees, f.stops[name].stop_ap)
+    rows = [(f.cut, name, f.learners[name].best_trees, f.learners[name].stop_ap)
             for f in fitted_folds(LedgerData(spark, folder, cfg)) for name in M.LEARNERS]
     return spark.createDataFrame(rows, "cut int, learner string, best_trees int, stop_ap double")
 
 
+def stop_curve_log(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT, path: str | None = None) -> DataFrame:
+    """The stop-window AP after each number of trees, from this run's early stopping, stored as a table.
+
+    A rerun replaces the table. It has the columns of a logged curve table, so jobs that read one can read it.
+    """
+    rows = [(f.cut, name, trees, ap) for f in fitted_folds(LedgerData(spark, folder, cfg)) for name in M.LEARNERS
+            for trees, ap in enumerate(f.learners[name].curve, 1)]
+    path = path or output_path(spark, "stop_curve_log", folder)
+    spark.createDataFrame(rows, schemas.STOP_CURVES).coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.schema(schemas.STOP_CURVES).parquet(path)
+
+
 def top_features(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT, k: int = 20) -> DataFrame:
     """The k features learner a splits on most often, in the last fold's early-stopped model."""
     last, = fitted_folds(LedgerData(spark, folder, cfg), ("a",), cfg.cuts[-1:])
-    res = last.stops["a"]
-    counts = M.split_counts(res.model, X.feature_columns(), res.best_trees)
+    counts = boosting.split_counts(last.learners["a"].best, X.feature_columns())
     ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:k]
     rows = [(i + 1, name, int(n)) for i, (name, n) in enumerate(ranked)]
     return spark.createDataFrame(rows, "rank int, feature string, importance bigint")
 
 
 def _fold_validation_scores(f: Fold) -> DataFrame:
-    scored = f.valid.join(f.scores, "id", "left")
+    scored = f.valid.join(f.scores(f.valid_risky).drop("fraud_flag"), "id", "left")
     return scored.select(F.lit(f.cut).alias("cut"), "id", "fraud_flag",
                          F.coalesce(F.col("p_a"), F.lit(0.0)).alias("score_a"),
                          F.coalesce(F.col("p_b"), F.lit(0.0)).alias("score_b"))
@@ -154,19 +160,36 @@ def _fold_validation_scores(f: Fold) -> DataFrame:
 
 def temporal_backtest(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """Per cut: row counts, each learner's and the best blend's AP, blend weight, tree counts."""
-    rows = []
-    for f in fitted_folds(LedgerData(spark, folder, cfg)):
-        scored = _fold_validation_scores(f).checkpoint(eager=True)
-        ap = {r["learner"]: r for r in E.average_precision(E.learner_scores(scored), ["cut", "learner"]).collect()}
-        blend = E.blend_weight_search(scored, cfg).first()
-        rows.append((f.cut, f.train.count(), f.stop.count(), ap["a"]["n_rows"], ap["a"]["n_frauds"], ap["a"]["ap"],
-                     ap["b"]["ap"], blend["best_weight"], blend["best_ap"],
-                     f.stops["a"].best_trees, f.stops["b"].best_trees))
+    folds = fitted_folds(LedgerData(spark, folder, cfg))
+    scored = stored(reduce(DataFrame.unionByName, map(_fold_validation_scores, folds)), "fold-scores")
+    ap = {(r["cut"], r["learner"]): r for r in E.average_precision(E.learner_scores(scored), ["cut", "learner"]).collect()}
+    blend = {r["cut"]: r for r in E.blend_weight_search(scored, cfg).collect()}
+    rows = [(f.cut, f.train.count(), f.stop.count(), ap[f.cut, "a"]["n_rows"], ap[f.cut, "a"]["n_frauds"],
+             ap[f.cut, "a"]["ap"], ap[f.cut, "b"]["ap"], blend[f.cut]["best_weight"], blend[f.cut]["best_ap"],
+             f.learners["a"].best_trees, f.learners["b"].best_trees) for f in folds]
     return spark.createDataFrame(rows, "cut int, fit_rows bigint, stop_rows bigint, valid_rows bigint, "
                                        "valid_frauds bigint, ap_a double, ap_b double, best_weight double, "
                                        "ap_blend double, best_trees_a int, best_trees_b int")
 
 
+def overfit_check(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
+    """Per fold and learner, average precision on the rows it was trained on against that on later rows.
+
+    Both sides hold risky transfers only. A wide gap means that the learner remembers rows and doesn't generalise.
+    """
+    sides = [f.scores(rows).select(F.lit(f.cut).alias("cut"), F.lit(side).alias("side"), "fraud_flag",
+                                   F.col("p_a").alias("score_a"), F.col("p_b").alias("score_b"))
+             for f in fitted_folds(LedgerData(spark, folder, cfg)) for side, rows in (("fit", f.train), ("valid", f.valid_risky))]
+    long = reduce(DataFrame.unionByName, sides).select("cut", "side", "fraud_flag", F.expr(
+        "stack(2, 'a', score_a, 'b', score_b) as (learner, score)"))
+    ap = E.average_precision(long, ["cut", "learner", "side"])
+    pick = [F.max(F.when(F.col("side") == side, F.col(c))).alias(name)
+            for side in ("fit", "valid") for c, name in (("n_rows", f"{side}_rows"), ("n_frauds", f"{side}_frauds"), ("ap", f"ap_{side}"))]
+    return ap.groupBy("cut", "learner").agg(*pick).select(
+        F.col("cut").cast("int"), "learner", "fit_rows", "fit_frauds", "valid_rows", "valid_frauds", "ap_fit", "ap_valid",
+        (F.col("ap_fit") - F.col("ap_valid")).alias("gap"))
+
+
 def final_settings(backtest: DataFrame, cfg: RiskConfig = DEFAULT) -> dict:
     """Mean AP, mean weight and final tree counts from per-fold backtest rows."""
     rows = backtest.collect()
@@ -185,20 +208,30 @@ def _final_matrices(data: LedgerData):
     return train, test
 
 
-def seed_scores(data: LedgerData, trees_a: int, trees_b: int, w: float,
-                seeds_a: tuple[int, ...] | None = None, seeds_b: tuple[int, ...] | None = None) -> DataFrame:
-    """(id, p_a, p_b, p): each learner averaged over its seeds, then blended w·a + (1 - w)·b."""
-    cfg = data.cfg
+def fit_seeds(train: DataFrame, trees: dict[str, int], seeds: dict[str, tuple[int, ...]],
+              cfg: RiskConfig = DEFAULT) -> dict[str, list[Tree]]:
+    """One model per learner and seed, named like `a_42`, all grown side by side on the same matrix."""
+    members = [(name, seed) for name in M.LEARNERS for seed in seeds.get(name, ())]
+    booster = boosting.Booster(train, X.feature_columns(), [M.growth(*member) for member in members], cfg.learning_rate)
+    booster.grow([trees[name] for name, _ in members])
+    booster.close()
+    return {f"{name}_{seed}": own for (name, seed), own in zip(members, booster.trees)}
+
+
+def blended(rows: DataFrame, models: dict[str, list[Tree]], w: float, keep: list[str]) -> DataFrame:
+    """`keep`, p_a, p_b and p: each learner averaged over its seeds, then blended w·a + (1 - w)·b."""
+    scored = boosting.score(rows, X.feature_columns(), models, keep)
+    mean = {name: reduce(lambda x, y: x + y, own) / len(own) for name in M.LEARNERS
+            if (own := [F.col(m) for m in models if m.startswith(f"{name}_")])}
+    means = scored.select(*keep, *[value.alias(f"p_{name}") for name, value in mean.items()])
+    return means.select("*", (F.lit(w) * F.col("p_a") + F.lit(1.0 - w) * F.col("p_b")).alias("p"))
+
+
+def seed_scores(data: LedgerData, trees_a: int, trees_b: int, w: float) -> DataFrame:
+    """(id, p_a, p_b, p) of the unlabelled risky transfers, from learners fitted on the whole history."""
     train, test = _final_matrices(data)
-    members = ([("a", trees_a, seed) for seed in seeds_a or cfg.seeds_a]
-               + [("b", trees_b, seed) for seed in seeds_b or cfg.seeds_b])
-    models = _together(data.spark, cfg, [partial(M.fit, train, name, trees, seed, cfg) for name, trees, seed in members])
-    scored = [M.predict(model, test, ["id"]).withColumn("learner", F.lit(name))
-              for (name, _, _), model in zip(members, models)]
-    mean = {name: F.avg(F.when(F.col("learner") == name, F.col("p"))).alias(f"p_{name}") for name in M.LEARNERS}
-    out = reduce(DataFrame.unionByName, scored).groupBy("id").agg(*mean.values()).checkpoint(eager=True)
-    blend = F.lit(w) * F.col("p_a") + F.lit(1.0 - w) * F.col("p_b")
-    return out.select("id", "p_a", "p_b", blend.alias("p"))
+    seeds = {"a": data.cfg.seeds_a, "b": data.cfg.seeds_b}
+    return blended(test, fit_seeds(train, {"a": trees_a, "b": trees_b}, seeds, data.cfg), w, ["id"])
 
 
 def _table_settings(data: LedgerData) -> dict:
@@ -211,8 +244,8 @@ def predict_risk(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT) ->
     data = LedgerData(spark, folder, cfg)
     settings = _table_settings(data)
     train, test = _final_matrices(data)
-    model = M.fit(train, "a", int(settings["trees_a"]), cfg.backtest_seed, cfg)
-    return M.predict(model, test, ["id"])
+    models = fit_seeds(train, {"a": int(settings["trees_a"])}, {"a": (cfg.backtest_seed,)}, cfg)
+    return boosting.score(test, X.feature_columns(), models, ["id"]).toDF("id", "p")
 
 
 def seed_ensemble(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT) -> DataFrame:

@@ -70,6 +70,13 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(name)
 
 
+def table_version(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Size and last change of a file or folder, which tell whether results made from it still hold."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.getContentSummary(place).getLength(), files.getFileStatus(place).getModificationTime()
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write their tables when the caller names no path.
 

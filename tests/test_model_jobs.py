@@ -93,3 +93,22 @@ def test_fold_scores_beat_base_rate(spark, path):
         for r in ap:
             rate = labelled.where(F.col("cut") == r["cut"]).agg(F.avg("fraud_flag")).first()[0]
             assert r["ap"] is None or rate == 0 or r["ap"] >= rate, (name, r)
+
+
+def test_stop_curves_give_the_chosen_tree_counts(spark, path, tmp_path):
+    curves = MJ.stop_curve_log(spark, path, path=str(tmp_path / "curves"))
+    chosen = {tuple(r) for r in E.early_stop_from_curves(curves).collect()}
+    assert chosen == {tuple(r) for r in MJ.early_stop(spark, path).collect()}
+    ends = curves.groupBy("cut", "learner").agg(F.max("trees").alias("end"), F.count("*").alias("n")).collect()
+    best = {(cut, learner): trees for cut, learner, trees, _ in chosen}
+    assert all(r["end"] == r["n"] == min(3000, best[r["cut"], r["learner"]] + 100) for r in ends)
+
+
+def test_overfit_check_counts_both_sides(spark, path):
+    folds = {r["cut"]: r for r in MJ.temporal_backtest(spark, path).collect()}
+    rows = MJ.overfit_check(spark, path).collect()
+    assert len(rows) == 6
+    for r in rows:
+        assert r["fit_rows"] == folds[r["cut"]]["fit_rows"] and r["valid_frauds"] == folds[r["cut"]]["valid_frauds"]
+        assert r["ap_fit"] > r["fit_frauds"] / r["fit_rows"] and r["gap"] == r["ap_fit"] - r["ap_valid"]
+        assert 0 <= r["ap_valid"] <= 1 and r["ap_fit"] <= 1
