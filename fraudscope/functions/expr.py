@@ -53,3 +53,13 @@ def sample_std(c: Column, n: Column) -> Column:
 def normalise_operation(c: Column) -> Column:
     """Operation code with surrounding white space removed and in lower case."""
     return F.lower(F.trim(c))
+
+
+def exact(x: Column) -> Column:
+    """A money value as a decimal with four places, whose sums stay exact; NULL from 10^14 on."""
+    return x.try_cast("decimal(18,4)")
+
+
+def exact_sum(x: Column) -> Column:
+    """The exact sum of decimals, 0 without any, so that one of them can be taken out again without an error."""
+    return F.coalesce(F.sum(x), F.lit(0).cast("decimal(18,4)"))

@@ -52,6 +52,11 @@ DEST_COLUMNS = [c for _, cols in DEST_FAMILIES for c in cols]
 PAIR_COLUMNS = P.PAIR_COLUMNS
 PROFILE_COLUMNS = ORIGIN_COLUMNS + DEST_COLUMNS + PAIR_COLUMNS
 
+# Exact sums behind the leave-one-out families, by the table that holds them.
+EXACT_ORIGIN, EXACT_DEST, EXACT_PAIR = (
+    tuple(f"_{family}_exact_{part}" for family in families for part in ("sum", "sumsq"))
+    for families in (("orig_all", "orig_op03"), ("dest_all", "dest_op03", "dest_all_bal"), ("pair_amt",)))
+
 # Cold-start defaults: these take the history's median amount, every other profile column 0.
 MEDIAN_DEFAULTS = ["orig_clean_mean", "orig_clean_max", "orig_clean_q75", "dest_clean_mean",
                    "orig_all_mean", "dest_all_mean", "orig_op03_mean", "dest_op03_mean", "pair_amt_mean"]
@@ -107,18 +112,20 @@ def build_snapshot(h: DataFrame, cfg: RiskConfig = DEFAULT) -> ProfileSnapshot:
     e = stored(P.edges(h, cfg), "pairs")
     origin = stored(origin_table(h, e, cfg), "senders")
     receiver = stored(receiver_table(h, e, origin, cfg), "receivers")
-    return ProfileSnapshot(origin, receiver, P.pair_profile(e), stored(P.history_scalars(h, cfg), "scalars"))
+    return ProfileSnapshot(origin, receiver, P.pair_profile(e, EXACT_PAIR), stored(P.history_scalars(h, cfg), "scalars"))
 
 
-def join_profiles(targets: DataFrame, snap: ProfileSnapshot) -> DataFrame:
-    """Targets with raw profile columns (NULL where a profile has no row) and markers."""
+def join_profiles(targets: DataFrame, snap: ProfileSnapshot, exact: bool = False) -> DataFrame:
+    """Targets with raw profile columns (NULL where a profile has no row) and markers, and `exact` sums if asked."""
+    more = (EXACT_ORIGIN, EXACT_DEST, EXACT_PAIR) if exact else ((), (), ())
     origin = snap.origin.select(
         O, F.lit(1).alias("_origin_seen"),
         *[F.col(m).alias(f"_o{m}") for m in {m for m, _ in ORIGIN_FAMILIES if m}],
-        *[c for c in ORIGIN_COLUMNS])
+        *ORIGIN_COLUMNS, *more[0])
     receiver = snap.receiver.select(
-        D, *[F.col(m).alias(f"_d{m}") for m in {m for m, _ in DEST_FAMILIES if m}], *DEST_COLUMNS)
-    pair = snap.pair.select(O, D, F.lit(1).alias("_pair_seen"), *PAIR_COLUMNS)
+        D, *[F.col(m).alias(f"_d{m}") for m in {m for m, _ in DEST_FAMILIES if m}], *DEST_COLUMNS,
+        *more[1])
+    pair = snap.pair.select(O, D, F.lit(1).alias("_pair_seen"), *PAIR_COLUMNS, *more[2])
     joined = (targets.join(origin, O, "left").join(receiver, D, "left").join(pair, [O, D], "left"))
     cols = []
     for marker, names in ORIGIN_FAMILIES:
@@ -136,7 +143,7 @@ def join_profiles(targets: DataFrame, snap: ProfileSnapshot) -> DataFrame:
         (F.coalesce(F.col("_d_is_sender"), F.lit(0)) > 0).alias("_receiver_sends"),
         F.col("_pair_seen").isNotNull().alias("_pair_known"),
     ]
-    return joined.select(*targets.columns, *cols, *markers)
+    return joined.select(*targets.columns, *cols, *markers, *(c for names in more for c in names))
 
 
 def fill_cold_start(joined: DataFrame, med: Column) -> DataFrame:

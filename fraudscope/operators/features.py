@@ -208,7 +208,7 @@ def enriched_targets(targets: DataFrame, snap: ProfileSnapshot, loo: bool = Fals
     """
     scalars = snap.scalars.first()
     med, prior = F.lit(scalars["med"]).cast("double"), F.lit(scalars["prior"]).cast("double")
-    filled = fill_cold_start(join_profiles(targets, snap), med)
+    filled = fill_cold_start(join_profiles(targets, snap, exact=loo), med)
     filled = filled.select("*", *novelty_flags())
     if loo:
         filled = encoding.exclude_own_label(encoding.leave_one_out(filled, med))

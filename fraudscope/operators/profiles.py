@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudscope.config import DEFAULT, RiskConfig
-from fraudscope.functions import sample_std
+from fraudscope.functions import exact, exact_sum, sample_std
 from fraudscope.operators.ranking import exact_median, exact_percentile
 
 O, D = "origin_account", "destination_account"
@@ -48,12 +48,18 @@ def _stats(prefix: str, cond: Column | None, value: str, *, sums: bool = True,
            sample_std(c, F.count(c)).alias(f"{prefix}_std")]
     if sums:
         out += [F.coalesce(F.sum(c), F.lit(0.0)).alias(f"{prefix}_sum"),
-                F.coalesce(F.sum(c * c), F.lit(0.0)).alias(f"{prefix}_sumsq")]
+                F.coalesce(F.sum(c * c), F.lit(0.0)).alias(f"{prefix}_sumsq"),
+                *_exact_sums(prefix, c)]
     if maximum:
         out.append(F.max(c).alias(f"{prefix}_max"))
     return out
 
 
+def _exact_sums(prefix: str, c: Column) -> list[Column]:
+    """The sums again as decimals, from which leave-one-out takes a row's own share."""
+    return [exact_sum(exact(c)).alias(f"_{prefix}_exact_sum"), exact_sum(exact(c) * exact(c)).alias(f"_{prefix}_exact_sumsq")]
+
+
 def _rows(cond: Column, name: str) -> Column:
     return F.count(F.when(cond, F.lit(1))).alias(name)
 
@@ -156,15 +162,16 @@ def edges(h: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
         _sum_if(risk).alias("pair_amt_sum"),
         F.coalesce(F.sum(F.when(risk, F.col("amount") * F.col("amount"))), F.lit(0.0)).alias("pair_amt_sumsq"),
         F.max(F.when(risk, F.col("amount"))).alias("pair_amt_max"),
+        *_exact_sums("pair_amt", F.when(risk, F.col("amount"))),
     )
 
 
 PAIR_COLUMNS = ["pair_n", "pair_amt_mean", "pair_amt_std", "pair_amt_sum", "pair_amt_sumsq", "pair_amt_max"]
 
 
-def pair_profile(e: DataFrame) -> DataFrame:
+def pair_profile(e: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Directed pairs with at least one risky transfer."""
-    return e.where(F.col("_rows_risk") > 0).select(O, D, *PAIR_COLUMNS)
+    return e.where(F.col("_rows_risk") > 0).select(O, D, *PAIR_COLUMNS, *extra)
 
 
 def origin_degree(e: DataFrame) -> DataFrame:

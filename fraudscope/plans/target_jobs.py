@@ -101,7 +101,7 @@ def leave_one_out_stats(spark: SparkSession, folder: str, cfg: RiskConfig = DEFA
     data = LedgerData(spark, folder, cfg)
     snap = data.snapshot
     med = snap.scalars.select("med").scalar()
-    filled = J.fill_cold_start(J.join_profiles(data.stored_history.where(ledger.risk_flag(cfg)), snap), med)
+    filled = J.fill_cold_start(J.join_profiles(data.stored_history.where(ledger.risk_flag(cfg)), snap, exact=True), med)
     loo = encoding.leave_one_out(filled, med)
     return loo.select("id", "orig_all_n", "orig_all_mean", "orig_all_std", "dest_all_n", "dest_all_mean",
                       "dest_all_std", "orig_op03_n", "orig_op03_mean", "orig_op03_std", "dest_op03_n",
@@ -109,6 +109,11 @@ def leave_one_out_stats(spark: SparkSession, folder: str, cfg: RiskConfig = DEFA
                       "dest_all_bal_mean", "dest_all_bal_std")
 
 
+def leave_one_out_activity(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
+    """Recent activity and counterparty counts for history risky rows, without the row."""
+    return encoding.activity_without_row(LedgerData(spark, folder, cfg).stored_history, cfg)
+
+
 def cold_start_coverage(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """How many new risky transfers meet each cold-start or balance condition."""
     data = LedgerData(spark, folder, cfg)
