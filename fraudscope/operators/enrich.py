@@ -80,7 +80,10 @@ ENRICH_DEST_ORDER = ["dest_clean_n", "dest_clean_mean", "dest_clean_std", "dest_
 
 @dataclass
 class ProfileSnapshot:
-    """The history's profiles: one table per key plus one row of scalars."""
+    """The history's profiles: one table per key plus one row of scalars.
+
+    If the history was marked with backtest folds (`cut`), every table holds all folds' profiles side by side.
+    """
 
     origin: DataFrame      # keyed by origin_account
     receiver: DataFrame    # keyed by destination_account
@@ -92,7 +95,8 @@ def origin_table(h: DataFrame, e: DataFrame, cfg: RiskConfig = DEFAULT) -> DataF
     """Every sender of H with all sender columns and presence counters."""
     stats = P.origin_stats(h, cfg)
     q75 = P.origin_upper_quartiles(h, cfg)
-    return stats.join(P.origin_degree(e), O, "left").join(q75, O, "left")
+    key = [*P.fold_key(h), O]
+    return stats.join(P.origin_degree(e), key, "left").join(q75, key, "left")
 
 
 def receiver_table(h: DataFrame, e: DataFrame, o_stats: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
@@ -101,10 +105,11 @@ def receiver_table(h: DataFrame, e: DataFrame, o_stats: DataFrame, cfg: RiskConf
     Full outer join: an account that has only ever sent still has an outflow, and is
     still a new receiver.
     """
-    recv = (P.dest_stats(h, cfg).join(P.dest_degree(e), D, "left")
+    key = [*P.fold_key(h), D]
+    recv = (P.dest_stats(h, cfg).join(P.dest_degree(e), key, "left")
             .withColumn("_is_receiver", F.lit(1)))
     out = P.outflow_profile(o_stats).withColumn("_is_sender", F.lit(1))
-    return recv.join(out, D, "full")
+    return recv.join(out, key, "full")
 
 
 def build_snapshot(h: DataFrame, cfg: RiskConfig = DEFAULT) -> ProfileSnapshot:
@@ -118,15 +123,17 @@ def build_snapshot(h: DataFrame, cfg: RiskConfig = DEFAULT) -> ProfileSnapshot:
 def join_profiles(targets: DataFrame, snap: ProfileSnapshot, exact: bool = False) -> DataFrame:
     """Targets with raw profile columns (NULL where a profile has no row) and markers, and `exact` sums if asked."""
     more = (EXACT_ORIGIN, EXACT_DEST, EXACT_PAIR) if exact else ((), (), ())
+    fold = P.fold_key(snap.origin)
     origin = snap.origin.select(
-        O, F.lit(1).alias("_origin_seen"),
+        *fold, O, F.lit(1).alias("_origin_seen"),
         *[F.col(m).alias(f"_o{m}") for m in {m for m, _ in ORIGIN_FAMILIES if m}],
         *ORIGIN_COLUMNS, *more[0])
     receiver = snap.receiver.select(
-        D, *[F.col(m).alias(f"_d{m}") for m in {m for m, _ in DEST_FAMILIES if m}], *DEST_COLUMNS,
+        *fold, D, *[F.col(m).alias(f"_d{m}") for m in {m for m, _ in DEST_FAMILIES if m}], *DEST_COLUMNS,
         *more[1])
-    pair = snap.pair.select(O, D, F.lit(1).alias("_pair_seen"), *PAIR_COLUMNS, *more[2])
-    joined = (targets.join(origin, O, "left").join(receiver, D, "left").join(pair, [O, D], "left"))
+    pair = snap.pair.select(*fold, O, D, F.lit(1).alias("_pair_seen"), *PAIR_COLUMNS, *more[2])
+    joined = (targets.join(origin, [*fold, O], "left").join(receiver, [*fold, D], "left")
+              .join(pair, [*fold, O, D], "left"))
     cols = []
     for marker, names in ORIGIN_FAMILIES:
         seen = F.col("_origin_seen").isNotNull() if marker is None else F.coalesce(F.col(f"_o{marker}"), F.lit(0)) > 0

@@ -198,6 +198,14 @@ def feature_columns() -> list[str]:
     return RAW_FEATURES + PROFILE_COLUMNS + derived_features()
 
 
+def _scalar(snap: ProfileSnapshot, name: str) -> Column:
+    """A scalar of the history, or of the fold that a row belongs to; there are few folds."""
+    rows = snap.scalars.collect()
+    if "cut" not in snap.scalars.columns:
+        return F.lit(rows[0][name]).cast("double")
+    return F.element_at(F.create_map(*[F.lit(v) for r in rows for v in (r["cut"], r[name])]), c("cut")).cast("double")
+
+
 def enriched_targets(targets: DataFrame, snap: ProfileSnapshot, loo: bool = False,
                      cfg: RiskConfig = DEFAULT) -> DataFrame:
     """Targets with filled profiles, novelty flags and the fraud-rate encoding.
@@ -206,8 +214,7 @@ def enriched_targets(targets: DataFrame, snap: ProfileSnapshot, loo: bool = Fals
     own contribution is removed from its count, mean and deviation families and its own
     label from its receiver's fraud counts.
     """
-    scalars = snap.scalars.first()
-    med, prior = F.lit(scalars["med"]).cast("double"), F.lit(scalars["prior"]).cast("double")
+    med, prior = (_scalar(snap, name) for name in ("med", "prior"))
     filled = fill_cold_start(join_profiles(targets, snap, exact=loo), med)
     filled = filled.select("*", *novelty_flags())
     if loo:

@@ -27,9 +27,17 @@ def _risk(cfg: RiskConfig) -> Column:
     return F.col("operation") == F.lit(cfg.risk_operation)
 
 
+def fold_key(df: DataFrame) -> list[str]:
+    """`["cut"]` if the rows are marked with the backtest fold they belong to: profiles are then kept apart by fold."""
+    return ["cut"] if "cut" in df.columns else []
+
+
 def last_period(h: DataFrame) -> Column:
-    """The history's last period, as a scalar subquery evaluated once per plan."""
-    return h.agg(F.max("period")).scalar()
+    """The history's last period, as a scalar subquery evaluated once per plan; with folds, that of the row's fold."""
+    if not fold_key(h):
+        return h.agg(F.max("period")).scalar()
+    last = h.groupBy("cut").agg(F.max("period").alias("last")).collect()    # as many rows as folds
+    return F.element_at(F.create_map(*[F.lit(v) for r in last for v in (r["cut"], r["last"])]), F.col("cut"))
 
 
 def _windowed(h: DataFrame, cfg: RiskConfig) -> DataFrame:
@@ -107,14 +115,15 @@ def origin_stats(h: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
         _sum_if(w_long & risk).alias("orig_vel_op03_sum"),
         _count_if_value(w_short & risk).alias("orig_vel5_op03_n"),
     ]
-    return w.groupBy(O).agg(*aggs)
+    return w.groupBy(*fold_key(h), O).agg(*aggs)
 
 
 def origin_upper_quartiles(h: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """Per sender, exact 75th percentiles of clean and of risky amounts (one ranking pass)."""
-    keyed = h.select(O, _risk(cfg).alias("_risk"), "amount")
-    q = exact_percentile(keyed, [O, "_risk"], "amount", 0.75, "_q75")
-    return q.groupBy(O).agg(F.max(F.when(~F.col("_risk"), F.col("_q75"))).alias("orig_clean_q75"),
+    fold = fold_key(h)
+    keyed = h.select(*fold, O, _risk(cfg).alias("_risk"), "amount")
+    q = exact_percentile(keyed, [*fold, O, "_risk"], "amount", 0.75, "_q75")
+    return q.groupBy(*fold, O).agg(F.max(F.when(~F.col("_risk"), F.col("_q75"))).alias("orig_clean_q75"),
                             F.max(F.when(F.col("_risk"), F.col("_q75"))).alias("orig_op03_q75"))
 
 
@@ -144,7 +153,7 @@ def dest_stats(h: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
         .alias("dest_fraud_count_op03"),
         _rows(risk, "dest_fraud_n_op03"),
     ]
-    return w.groupBy(D).agg(*aggs)
+    return w.groupBy(*fold_key(h), D).agg(*aggs)
 
 
 def edges(h: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
@@ -154,7 +163,7 @@ def edges(h: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     counterparty counts, so those need no `count(distinct)` over raw rows.
     """
     risk = _risk(cfg)
-    return h.groupBy(O, D).agg(
+    return h.groupBy(*fold_key(h), O, D).agg(
         _rows(risk, "_rows_risk"),
         F.count(F.when(risk, F.col("amount"))).alias("pair_n"),
         F.avg(F.when(risk, F.col("amount"))).alias("pair_amt_mean"),
@@ -171,15 +180,15 @@ PAIR_COLUMNS = ["pair_n", "pair_amt_mean", "pair_amt_std", "pair_amt_sum", "pair
 
 def pair_profile(e: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Directed pairs with at least one risky transfer."""
-    return e.where(F.col("_rows_risk") > 0).select(O, D, *PAIR_COLUMNS, *extra)
+    return e.where(F.col("_rows_risk") > 0).select(*fold_key(e), O, D, *PAIR_COLUMNS, *extra)
 
 
 def origin_degree(e: DataFrame) -> DataFrame:
-    return e.groupBy(O).agg(F.count(F.lit(1)).alias("orig_n_unique_dests"))
+    return e.groupBy(*fold_key(e), O).agg(F.count(F.lit(1)).alias("orig_n_unique_dests"))
 
 
 def dest_degree(e: DataFrame) -> DataFrame:
-    return e.groupBy(D).agg(F.count(F.lit(1)).alias("dest_n_unique_origs"),
+    return e.groupBy(*fold_key(e), D).agg(F.count(F.lit(1)).alias("dest_n_unique_origs"),
                             F.count(F.when(F.col("_rows_risk") > 0, F.lit(1))).alias("dest_n_unique_origs_op03"))
 
 
@@ -196,7 +205,7 @@ def counterparty_degree(e: DataFrame) -> DataFrame:
 
 def outflow_profile(o_stats: DataFrame) -> DataFrame:
     """What each sender sends onward, keyed as a receiver for joining to receivers."""
-    return o_stats.select(F.col(O).alias(D), F.col("orig_all_n").alias("dest_as_orig_n"),
+    return o_stats.select(*fold_key(o_stats), F.col(O).alias(D), F.col("orig_all_n").alias("dest_as_orig_n"),
                           F.col("orig_all_sum").alias("dest_as_orig_sum"))
 
 
@@ -218,11 +227,14 @@ def dest_label_counts(h: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
 
 
 def history_scalars(h: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
-    """One row: median amount, last period and the risky rows' fraud rate."""
-    base = h.agg(F.max("period").alias("p_max"),
-                 F.avg(F.when(_risk(cfg), F.col("fraud_flag"))).cast("double").alias("prior"))
-    med = exact_median(h, "amount", "med")
-    return base.join(med, how="left").select(F.col("med").cast("double"), "p_max", "prior")
+    """Median amount, last period and the risky rows' fraud rate: one row, or one for each fold."""
+    fold = fold_key(h)
+    scalars = [F.max("period").alias("p_max"), F.avg(F.when(_risk(cfg), F.col("fraud_flag"))).cast("double").alias("prior")]
+    if fold:
+        base = h.groupBy(*fold).agg(*scalars).join(exact_median(h.select(*fold, "amount"), "amount", "med", fold), fold, "left")
+    else:
+        base = h.agg(*scalars).join(exact_median(h, "amount", "med"), how="left")
+    return base.select(*fold, F.col("med").cast("double"), "p_max", "prior")
 
 
 def fold_slices(h: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
@@ -230,12 +242,3 @@ def fold_slices(h: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     cuts = F.explode(F.array(*[F.lit(c) for c in cfg.cuts])).alias("cut")
     tagged = h.select(cuts, "*")
     return tagged.where(F.col("period") < F.col("cut") - cfg.stop_periods)
-
-
-def fold_scalars(h: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
-    """Per cut, the history scalars of the fold's fit slice."""
-    fit = fold_slices(h, cfg)
-    base = fit.groupBy("cut").agg(F.max("period").alias("p_max"),
-                                  F.avg(F.when(_risk(cfg), F.col("fraud_flag"))).cast("double").alias("prior"))
-    med = exact_percentile(fit.select("cut", "amount"), ["cut"], "amount", 0.5, "med")
-    return base.join(med, "cut", "left").select("cut", F.col("med").cast("double"), "p_max", "prior")

@@ -80,7 +80,13 @@ def prefix_sums(df: DataFrame, group_cols: list[str], order_cols: list[str], sum
 
 def exact_percentile(df: DataFrame, group_cols: list[str], value_col: str, fraction: float,
                      out_col: str, num_slices: int | None = None) -> DataFrame:
-    """Per group, the `fraction` quantile of the non-null values with linear interpolation.
+    """Per group, the `fraction` quantile of the non-null values with linear interpolation."""
+    return exact_percentiles(df, group_cols, value_col, {out_col: fraction}, num_slices)
+
+
+def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str, fractions: dict[str, float],
+                      num_slices: int | None = None) -> DataFrame:
+    """Per group, several quantiles of the non-null values, from one ranking; `fractions` are keyed by output column.
 
     The value at rank fraction·(k - 1) of the k sorted values (counted from 0), as NumPy's
     default method. Repeated values are counted once per row but ranked as one distinct
@@ -90,22 +96,18 @@ def exact_percentile(df: DataFrame, group_cols: list[str], value_col: str, fract
     counts = (df.where(F.col(value_col).isNotNull())
               .groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_cnt")))
     ranked = prefix_sums(counts, group_cols, [value_col], ["_cnt"], num_slices=num_slices)
-    pos = F.lit(fraction) * (F.col("_cnt_total") - 1)
-    lo, hi = F.floor(pos), F.ceil(pos)
     first, last = F.col("_cnt_before"), F.col("_cnt_before") + F.col("_cnt") - 1
-    covers_lo = (first <= lo) & (lo <= last)
-    covers_hi = (first <= hi) & (hi <= last)
-    picked = (ranked.where(covers_lo | covers_hi)
-              .select(*group_cols, pos.alias("_pos"),
-                      F.when(covers_lo, F.col(value_col)).alias("_lo_v"),
-                      F.when(covers_hi, F.col(value_col)).alias("_hi_v")))
-    agg = picked.groupBy(*group_cols).agg(F.max("_pos").alias("_pos"), F.max("_lo_v").alias("_lo_v"),
-                                          F.max("_hi_v").alias("_hi_v"))
-    frac = F.col("_pos") - F.floor(F.col("_pos"))
-    value = (F.when(frac == 0, F.col("_lo_v"))
-             .when(frac == 0.5, (F.col("_lo_v") + F.col("_hi_v")) / 2)
-             .otherwise(F.col("_lo_v") + frac * (F.col("_hi_v") - F.col("_lo_v"))))
-    return agg.select(*group_cols, value.alias(out_col))
+    parts, values, near = [], [], F.lit(False)
+    for name, fraction in fractions.items():
+        pos = F.lit(fraction) * (F.col("_cnt_total") - 1)
+        covers_lo, covers_hi = ((first <= rank) & (rank <= last) for rank in (F.floor(pos), F.ceil(pos)))
+        near = near | covers_lo | covers_hi
+        parts += [F.max(pos).alias(f"_{name}_pos"), F.max(F.when(covers_lo, F.col(value_col))).alias(f"_{name}_lo"),
+                  F.max(F.when(covers_hi, F.col(value_col))).alias(f"_{name}_hi")]
+        at, lo, hi = (F.col(f"_{name}_{part}") for part in ("pos", "lo", "hi"))
+        frac = at - F.floor(at)
+        values.append(F.when(frac == 0, lo).when(frac == 0.5, (lo + hi) / 2).otherwise(lo + frac * (hi - lo)).alias(name))
+    return ranked.where(near).groupBy(*group_cols).agg(*parts).select(*group_cols, *values)
 
 
 def exact_median(df: DataFrame, value_col: str, out_col: str = "med",

@@ -94,7 +94,7 @@ def history_scalars(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT)
 
 
 def fold_history_scalars(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
-    return P.fold_scalars(LedgerData(spark, folder, cfg).history, cfg).select(
+    return P.history_scalars(P.fold_slices(LedgerData(spark, folder, cfg).history, cfg), cfg).select(
         F.col("cut").cast("int"), "med", "p_max", "prior")
 
 
@@ -190,6 +190,13 @@ def known_accounts(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT)
     return P.known_accounts(LedgerData(spark, folder, cfg).history, cfg)
 
 
+def fraud_by_operation(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
+    """Rows, frauds and fraud rate of each operation: the scorer relies on all frauds being of the risky one."""
+    counts = LedgerData(spark, folder, cfg).history.groupBy("operation").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum("fraud_flag").cast("long").alias("n_frauds"))
+    return counts.select("*", (F.col("n_frauds") / F.col("n_rows")).alias("fraud_rate"))
+
+
 def class_weights(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """Per cut, the weight of each risky fit row; frauds balance the honest rows in total."""
     data = LedgerData(spark, folder, cfg)

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import math
 from concurrent.futures import ThreadPoolExecutor
-from functools import cached_property, reduce
+from dataclasses import replace
+from functools import reduce
 from statistics import median
 
 from pyspark import inheritable_thread_target
@@ -23,41 +24,76 @@ from fraudscope.operators import boosting
 from fraudscope.operators import evaluation as E
 from fraudscope.operators import features as X
 from fraudscope.operators import models as M
+from fraudscope.operators import profiles as P
 from fraudscope.operators import publish as U
 from fraudscope.operators.enrich import ProfileSnapshot, build_snapshot
 from fraudscope.plans import score_jobs
 from fraudscope.plans.context import LedgerData
+from fraudscope.operators.ranking import exact_percentiles
 from fraudscope.operators.trees import Tree
 from fraudscope.session import output_path, stored, table_version
 from fraudscope.sources import ledger, schemas
 
 
+def fold_feature_rows(data: LedgerData, cuts: tuple[int, ...] | None = None) -> DataFrame:
+    """The 149 features of every risky history row in each fold: cut, id, role, fraud_flag, weight, features.
+
+    All folds' profiles come from one pass over the history, in which a row counts for each fold whose fit slice
+    holds it. Rows to fit on get leave-one-out features and their class weights.
+    """
+    cfg = replace(data.cfg, cuts=cuts or data.cfg.cuts)
+    history = data.stored_history
+    snap = build_snapshot(P.fold_slices(history, cfg), cfg)
+    rows = E.fold_roles(history.where(ledger.risk_flag(cfg)), cfg)
+    keep = ["cut", "id", "role", "weight"]
+    fit = X.build_features(E.class_weights(rows.where("role = 'fit'"), ["cut"]), snap, loo=True, cfg=cfg, keep=keep)
+    later = rows.where("role != 'fit'").withColumn("weight", F.lit(1.0))
+    return fit.unionByName(X.build_features(later, snap, cfg=cfg, keep=keep))
+
+
+def fold_features(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT, path: str | None = None) -> DataFrame:
+    """Every fold's feature rows, stored as a table for training jobs; `features` has them in order of their names.
+
+    A rerun replaces the table.
+    """
+    path = path or output_path(spark, "fold_features", folder)
+    names = sorted(X.feature_columns())
+    rows = fold_feature_rows(LedgerData(spark, folder, cfg)).select(
+        "cut", "id", "role", "fraud_flag", F.array(*[F.col(n).cast("double") for n in names]).alias("features"))
+    rows.write.mode("overwrite").partitionBy("cut", "role").parquet(path)
+    return spark.read.parquet(path).select(F.col("cut").cast("int"), "id", "role", "fraud_flag", "features")
+
+
+def fold_feature_drift(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
+    """Mean, quartiles and missing share of each feature on a fold's fit rows and on its validation rows.
+
+    All features of all folds are ranked together in one pass, as (fold, side, feature, value) with a count.
+    """
+    names = sorted(X.feature_columns())
+    rows = stored(fold_feature_rows(LedgerData(spark, folder, cfg)).where("role != 'stop'").select(
+        "cut", "role", F.posexplode(F.array(*[F.col(n).cast("double") for n in names])).alias("at", "value")), "features")
+    key = ["cut", "role", "at"]
+    quartiles = exact_percentiles(rows, key, "value", {"q25": 0.25, "median": 0.5, "q75": 0.75})
+    stats = rows.groupBy(*key).agg(F.avg("value").alias("mean"), F.avg(F.col("value").isNull().cast("int")).alias("missing"))
+    sides = stats.join(quartiles, key, "left")
+    wanted = [F.max(F.when(F.col("role") == role, F.col(c))).alias(f"{side}_{c}")
+              for role, side in (("fit", "fit"), ("validate", "valid")) for c in ("mean", "q25", "median", "q75", "missing")]
+    return sides.groupBy("cut", "at").agg(*wanted).withColumn(
+        "feature", F.element_at(F.array(*map(F.lit, names)), F.col("at") + 1)).select(
+        F.col("cut").cast("int"), "feature", *[f"{side}_{c}" for side in ("fit", "valid")
+                                               for c in ("mean", "q25", "median", "q75", "missing")])
+
+
 class Fold:
-    """One cut of the backtest; its matrices and learners are made when first asked for."""
+    """One cut of the backtest: its numeric matrices, and its learners as they are asked for."""
 
-    def __init__(self, history: DataFrame, cut: int, cfg: RiskConfig) -> None:
+    def __init__(self, cut: int, history: DataFrame, matrix: DataFrame, cfg: RiskConfig) -> None:
         self.cut, self.cfg = cut, cfg
-        first_stop = cut - cfg.stop_periods
-        risky = history.where(ledger.risk_flag(cfg))
-        self._fit = risky.where(F.col("period") < first_stop)
-        self._stop = risky.where((F.col("period") >= first_stop) & (F.col("period") < cut))
-        self._valid = risky.where(F.col("period") >= cut)
-        self._snapshot = build_snapshot(history.where(F.col("period") < first_stop), cfg)
+        own = matrix.where(F.col("cut") == cut)
+        self.train, self.stop, self.valid_risky = (own.where(F.col("role") == role) for role in ("fit", "stop", "validate"))
         self.valid = history.where(F.col("period") >= cut).select("id", "fraud_flag")
         self.learners: dict[str, M.Stopped] = {}
 
-    @cached_property
-    def train(self) -> DataFrame:
-        return _training_matrix(self._fit, self._snapshot, self.cfg)
-
-    @cached_property
-    def stop(self) -> DataFrame:
-        return _matrix(X.build_features(self._stop, self._snapshot, cfg=self.cfg), self.cfg)
-
-    @cached_property
-    def valid_risky(self) -> DataFrame:
-        return _matrix(X.build_features(self._valid, self._snapshot, cfg=self.cfg), self.cfg)
-
     def fit(self, names: tuple[str, ...]) -> None:
         """Fit those of the learners that aren't fitted yet, side by side."""
         missing = tuple(name for name in names if name not in self.learners)
@@ -95,11 +131,12 @@ def fitted_folds(data: LedgerData, learners: tuple[str, ...] = M.LEARNERS,
     version = table_version(data.spark, data.path("ledger_train"))
     keys = [(id(data.spark), data.folder, version, data.cfg, cut) for cut in cuts or data.cfg.cuts]
     missing = [key for key in keys if key not in _FOLDS]
-    history = data.stored_history if missing else None
+    if missing:
+        rows = fold_feature_rows(data, tuple(key[-1] for key in missing))
+        matrix = _matrix(rows, data.cfg, ("cut", "role", "id", "fraud_flag", "weight"))
+        _FOLDS.update({key: Fold(key[-1], data.stored_history, matrix, data.cfg) for key in missing})
 
     def fold(key: tuple) -> Fold:
-        if key not in _FOLDS:
-            _FOLDS[key] = Fold(history, key[-1], data.cfg)
         _FOLDS[key].fit(learners)
         return _FOLDS[key]
 
