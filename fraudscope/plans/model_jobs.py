@@ -10,6 +10,7 @@ same backtest (learners, early stopping, feature ranking, summary) fit it once.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from functools import reduce
@@ -271,6 +272,29 @@ def seed_scores(data: LedgerData, trees_a: int, trees_b: int, w: float) -> DataF
     return blended(test, fit_seeds(train, {"a": trees_a, "b": trees_b}, seeds, data.cfg), w, ["id"])
 
 
+def store_scorer(data: LedgerData, path: str) -> None:
+    """Fit the blended scorer on the whole history, with this run's backtest settings, and store it under `path`."""
+    settings = final_settings(temporal_backtest(data.spark, data.folder, data.cfg), data.cfg)
+    train = _training_matrix(data.stored_history.where(ledger.risk_flag(data.cfg)), data.snapshot, data.cfg)
+    models = fit_seeds(train, {name: settings[f"trees_{name}"] for name in M.LEARNERS},
+                       {"a": data.cfg.seeds_a, "b": data.cfg.seeds_b}, data.cfg)
+    boosting.save_models(data.spark, models, f"{path}/trees")
+    data.spark.createDataFrame([(settings["mean_weight"],)], "weight double").coalesce(1).write.mode("overwrite").parquet(
+        f"{path}/blend")
+
+
+def stored_scorer(data: LedgerData, path: str) -> Callable[[DataFrame], DataFrame]:
+    """The scorer stored under `path`: from feature rows to (id, p)."""
+    models = boosting.load_models(data.spark, f"{path}/trees")
+    weight = data.spark.read.parquet(f"{path}/blend").head()["weight"]
+
+    def score(features: DataFrame) -> DataFrame:
+        matrix = features.select("id", *M.to_matrix_columns(X.feature_columns(), data.cfg))
+        return blended(matrix, models, weight, ["id"]).select("id", "p")
+
+    return score
+
+
 def _table_settings(data: LedgerData) -> dict:
     summary = score_jobs.backtest_summary(data.spark, data.folder, data.cfg).first()
     return summary.asDict()

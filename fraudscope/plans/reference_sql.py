@@ -469,3 +469,145 @@ SELECT destination_account, count(amount) AS dest_all_n, coalesce(sum(amount), 0
        coalesce(sum(amount * amount), 0) AS dest_all_sumsq, avg(amount) AS dest_all_mean, {_std('amount')} AS dest_all_std
 FROM al GROUP BY destination_account
 """)
+
+
+FRAUD_BY_OPERATION = _with("""
+SELECT operation, count(*) AS n_rows, sum(fraud_flag)::BIGINT AS n_frauds, avg(fraud_flag)::DOUBLE AS fraud_rate
+FROM h GROUP BY operation
+""")
+
+# Every profile column of the new risky transfers, from the profiles' own definitions.
+_DEGREE = "SELECT account AS {key}, n_counterparties AS {all}, n_counterparties_op03 AS {risk} FROM ({sql}) WHERE role = '{role}'"
+_OUT_DEGREE = _DEGREE.format(key="origin_account", all="orig_n_unique_dests", risk="unused", sql=COUNTERPARTY_DEGREE, role="origin")
+_IN_DEGREE = _DEGREE.format(key="destination_account", all="dest_n_unique_origs", risk="dest_n_unique_origs_op03",
+                            sql=COUNTERPARTY_DEGREE, role="destination")
+_ORIGIN_PARTS = (ORIGIN_CLEAN_PROFILE, ORIGIN_PROFILE, _OUT_DEGREE, ORIGIN_RISK_PROFILE, ORIGIN_VELOCITY_LONG, ORIGIN_VELOCITY_SHORT)
+_DEST_PARTS = (DEST_CLEAN_PROFILE, DEST_PROFILE, _IN_DEGREE, DEST_RISK_PROFILE, DEST_OUTFLOW_PROFILE, DEST_VELOCITY_LONG,
+               DEST_VELOCITY_MID, DEST_VELOCITY_SHORT, DEST_LABEL_COUNTS)
+
+
+def _enriched(key: str, parts: tuple[str, ...]) -> str:
+    joins = "\n".join(f"LEFT JOIN ({part}) USING ({key})" for part in parts)
+    return _with(f"SELECT * FROM (SELECT id, {key} FROM t) {joins}")
+
+
+ENRICH_ORIGIN = f"SELECT * EXCLUDE (unused) FROM ({_enriched('origin_account', _ORIGIN_PARTS)})"
+ENRICH_DEST = _enriched("destination_account", _DEST_PARTS)
+
+# Profile columns that a missing value turns into the median amount; all others turn into 0.
+_MEDIAN = ("orig_clean_mean", "orig_clean_max", "orig_clean_q75", "dest_clean_mean", "orig_all_mean", "dest_all_mean",
+           "orig_op03_mean", "dest_op03_mean", "pair_amt_mean")
+FILLED_PROFILES = f"""
+WITH s AS ({HISTORY_SCALARS}),
+p AS (SELECT * EXCLUDE (origin_account, destination_account) FROM ({ENRICH_ORIGIN}) JOIN ({ENRICH_DEST}) USING (id)
+      JOIN ({ENRICH_PAIR}) USING (id)),
+m AS (SELECT id, {", ".join(f"coalesce({name}, med) AS {name}" for name in _MEDIAN)} FROM p, s),
+z AS (SELECT id, coalesce(COLUMNS(p.* EXCLUDE (id, {", ".join(_MEDIAN)})), 0) FROM p)
+SELECT * FROM m JOIN z USING (id)
+"""
+
+
+# The same as one list per transfer, in order of the columns' names.
+FILL_COLD_START = f"""
+SELECT id, array_agg(value ORDER BY name) AS profile
+FROM (UNPIVOT (SELECT id, CAST(COLUMNS(* EXCLUDE (id)) AS DOUBLE) FROM ({FILLED_PROFILES})) ON COLUMNS(* EXCLUDE (id)) INTO NAME name VALUE value)
+GROUP BY id
+"""
+
+
+def _clip(x: str, low: float, high: float) -> str:
+    return f"CASE WHEN {x} < {low} THEN {low} WHEN {x} > {high} THEN {high} ELSE {x} END"
+
+
+def _ratio(x: str, y: str, high: float) -> str:
+    return _clip(f"({x}) / ({y} + 1e-6)", 0, high)
+
+
+def _z(x: str, mean: str, std: str) -> str:
+    return _clip(f"({x} - {mean}) / ({std} + 1e-6)", -5, 5)
+
+
+def _log(x: str) -> str:
+    return f"CASE WHEN {x} > -1 THEN ln(1 + {x}) END"
+
+
+def _flag(condition: str) -> str:
+    return f"CASE WHEN {condition} THEN 1 ELSE 0 END"
+
+
+def _features(source: str, **columns: str) -> str:
+    return f"SELECT id, {', '.join(f'{sql} AS {name}' for name, sql in columns.items())} FROM ({source})"
+
+
+_TARGETS = _with(f"SELECT t.amount, t.origin_balance_before, f.* FROM t JOIN ({FILLED_PROFILES}) f USING (id)")
+
+PROFILE_ZSCORES = _features(
+    _TARGETS,
+    amt_z_clean_orig=_z("amount", "orig_clean_mean", "orig_clean_std"), amt_z_all_orig=_z("amount", "orig_all_mean", "orig_all_std"),
+    amt_z_all_dest=_z("amount", "dest_all_mean", "dest_all_std"), amt_z_op03_orig=_z("amount", "orig_op03_mean", "orig_op03_std"),
+    bal_z_clean_orig=_z("origin_balance_before", "orig_clean_bal_mean", "orig_clean_bal_std"))
+
+PROFILE_EXCEEDANCE = _features(
+    _TARGETS,
+    amt_pct_clean_max=_ratio("amount", "orig_clean_max", 5), amt_pct_op03_max=_ratio("amount", "orig_op03_max", 5),
+    amt_vs_q75_clean=_flag("amount > orig_clean_q75"), amt_vs_q75_op03=_flag("amount > orig_op03_q75"))
+
+ACTIVITY_VOLUME = _features(
+    _TARGETS,
+    orig_vol_clean_log=_log("orig_clean_n"), dest_vol_clean_log=_log("dest_clean_n"), orig_vol_op03_log=_log("orig_op03_n"),
+    dest_vol_op03_log=_log("dest_op03_n"), orig_tenure_log=_log("orig_tenure"), orig_net_log=_log("orig_n_unique_dests"),
+    dest_net_log=_log("dest_n_unique_origs"))
+
+PAIR_ANOMALY = _features(
+    _TARGETS,
+    pair_is_new=_flag("pair_n = 0"), pair_amt_z=_z("amount", "pair_amt_mean", "pair_amt_std"),
+    pair_exceeds_max=_flag("amount > pair_amt_max"))
+
+RECENT_ACTIVITY = _features(
+    _TARGETS,
+    orig_vel_op03_log=_log("orig_vel_op03_n"), dest_vel_op03_log=_log("dest_vel_op03_n"),
+    orig_vel_ratio=_ratio("orig_vel_op03_n", "orig_op03_n", 1), dest_vel_ratio=_ratio("dest_vel_op03_n", "dest_op03_n", 1),
+    orig_vel_active=_flag("orig_vel_op03_n > 0"), dest_vel_active=_flag("dest_vel_op03_n > 0"),
+    orig_vel_amt_log=_log("orig_vel_amt_sum"))
+
+BURST_ACCELERATION = _features(
+    _TARGETS,
+    orig_vel5_op03_log=_log("orig_vel5_op03_n"), dest_vel5_amt_log=_log("dest_vel5_amt_sum"),
+    dest_vel5_op03_log=_log("dest_vel5_op03_n"), orig_burst_accel=_ratio("orig_vel5_op03_n", "orig_vel_op03_n / 4.0", 10),
+    dest_burst_accel=_ratio("dest_vel5_op03_n", "dest_vel_op03_n / 4.0", 10),
+    dest_recv_accel=_ratio("dest_vel5_amt_sum", "dest_vel_amt_sum / 4.0", 10))
+
+_PER_PERIOD = _ratio("orig_op03_n", "orig_op03_active_periods", 20)
+ACTIVITY_DENSITY = _features(
+    _TARGETS,
+    orig_op03_per_period=_PER_PERIOD, orig_op03_burst_ratio=_ratio("orig_vel5_op03_n", f"({_PER_PERIOD})", 10))
+
+MULE_SIGNALS = _features(
+    _TARGETS,
+    dest_as_orig_log=_log("dest_as_orig_n"), dest_mule_ratio=_ratio("dest_as_orig_n", "dest_as_orig_n + dest_all_n", 1),
+    dest_as_orig_sum_log=_log("dest_as_orig_sum"), dest_relay_score=_clip("ln(1 + dest_as_orig_n) * ln(1 + dest_op03_n)", 0, 25))
+
+COLLECTOR_SIGNALS = _features(
+    _TARGETS,
+    dest_origs_op03_log=_log("dest_n_unique_origs_op03"),
+    dest_avg_op03_per_orig=_ratio("dest_op03_n", "dest_n_unique_origs_op03", 20))
+
+INFLOW_ACCELERATION = _features(
+    _TARGETS,
+    dest_vel10_amt_log=_log("dest_vel10_amt_sum"), dest_vel10_op03_log=_log("dest_vel10_op03_n"),
+    dest_accel_10_20=_ratio("dest_vel10_amt_sum", "dest_vel_amt_sum / 2.0", 4),
+    dest_accel_5_10=_ratio("dest_vel5_amt_sum", "dest_vel10_amt_sum / 2.0", 4))
+
+_SIGNALS = f"""
+SELECT * FROM ({FILLED_PROFILES}) JOIN ({NOVELTY_FLAGS}) USING (id) JOIN ({BALANCE_FLAGS}) USING (id)
+JOIN ({BALANCE_RATIOS}) USING (id) JOIN ({PROFILE_ZSCORES}) USING (id) JOIN ({PAIR_ANOMALY}) USING (id)
+JOIN ({RECENT_ACTIVITY}) USING (id) JOIN ({BURST_ACCELERATION}) USING (id) JOIN ({MULE_SIGNALS}) USING (id)
+"""
+_BIG_SHARE = f"({_flag('amt_ratio_orig > 0.5')})"
+RISK_INTERACTIONS = _features(
+    _SIGNALS,
+    drain_to_new="orig_drained * dest_is_new", drain_to_newpair="orig_drained * pair_is_new",
+    high_ratio_newdest=f"{_BIG_SHARE} * dest_is_new", exceed_and_newpair="pair_exceeds_max * pair_is_new",
+    bal_z_x_ratio=_clip("bal_z_clean_orig * amt_ratio_orig", -10, 10), vel_x_drain="orig_vel_op03_n * orig_drained",
+    new_dest_vel_burst="dest_is_new * orig_vel_op03_log", large_to_mule=f"{_BIG_SHARE} * dest_mule_ratio",
+    burst_drain="orig_vel5_op03_n * orig_drained", new_dest_burst5="dest_is_new * orig_vel5_op03_log")

@@ -81,6 +81,14 @@ def enrich_pair(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT) ->
     return data.targets.join(pair, [O, D], "left").select("id", *J.PAIR_COLUMNS)
 
 
+def fill_cold_start(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
+    """Every profile column of each new transfer with its default where it is missing: a list in order of the names."""
+    data = LedgerData(spark, folder, cfg)
+    med = F.lit(data.snapshot.scalars.first()["med"]).cast("double")
+    filled = J.fill_cold_start(J.join_profiles(data.targets, data.snapshot), med)
+    return filled.select("id", F.array(*[F.col(c).cast("double") for c in sorted(J.PROFILE_COLUMNS)]).alias("profile"))
+
+
 def novelty_flags(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """Flags for senders never seen sending and receivers never seen receiving."""
     data = LedgerData(spark, folder, cfg)

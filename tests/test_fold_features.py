@@ -10,7 +10,6 @@ from fraudscope.operators import features as X
 from fraudscope.operators.enrich import build_snapshot
 from fraudscope.plans import model_jobs as MJ
 from fraudscope.plans.context import LedgerData
-from tests.frames import assert_same, duck
 
 
 @pytest.fixture(scope="module")
@@ -46,8 +45,3 @@ def test_drift_reports_the_stored_rows(spark, data_root, stored_rows):
                 got = [drift.loc[cut, name][f"{side}_{c}"] for c in ("mean", "q25", "median", "q75", "missing")]
                 assert np.allclose(got, want, rtol=1e-9, atol=1e-6), (cut, name, got, want)
 
-
-def test_fraud_by_operation(spark, data_root):
-    from fraudscope.plans import history_jobs, reference_sql
-    path = f"{data_root}/odd"
-    assert_same(history_jobs.fraud_by_operation(spark, path), duck(path, reference_sql.FRAUD_BY_OPERATION), ["operation"])

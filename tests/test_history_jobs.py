@@ -45,6 +45,7 @@ CASES = [
     (TJ.log_magnitudes, R.LOG_MAGNITUDES, ["id"]),
     (TJ.balance_ratios, R.BALANCE_RATIOS, ["id"]),
     (TJ.cold_start_coverage, R.COLD_START_COVERAGE, ["risk_rows"]),
+    (HJ.fraud_by_operation, R.FRAUD_BY_OPERATION, ["operation"]),
 ]
 
 
