@@ -35,7 +35,7 @@ class RiskConfig:
     patience: int = 100
     max_trees: int = 3000
     # Trees that early stopping adds at a time before it measures them.
-    tree_step: int = 50
+    tree_step: int = 100
     # Final tree count: max(min_final_trees, floor(tree_scale * median best count)).
     min_final_trees: int = 50
     tree_scale: float = 1.3
