@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fraudscope.config import DEFAULT, RiskConfig
 from fraudscope.functions import clip
 from fraudscope.operators.ranking import prefix_sums
+from fraudscope.session import stored
 
 
 def _cuts(cfg: RiskConfig) -> Column:
@@ -108,6 +109,42 @@ def blend_weight_search(with_scores: DataFrame, cfg: RiskConfig = DEFAULT) -> Da
                       F.when(found, F.col("ap")).otherwise(F.lit(0.0)).cast("double").alias("best_ap"))
 
 
+def ap_without_periods(with_scores: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
+    """The mean over cuts of the best blend's AP with one period's rows absent: (period, mean_ap).
+
+    One row for each period among the first cut's validation rows, and one with a NULL period for all rows.
+    Only thresholds with frauds add to AP. For each of those and each period, the period's own rows and frauds at
+    or above the threshold come from running sums and are taken off the totals. So the work grows with rows plus
+    frauds times periods. Scores less than 1e-9 apart count as equal.
+    """
+    grid = F.explode(F.array(*[F.lit(float(w)) for w in cfg.blend_grid])).alias("w")
+    score = F.round(F.col("w") * F.col("score_a") + (F.lit(1.0) - F.col("w")) * F.col("score_b"), 9).alias("score")
+    own = with_scores.select("cut", "period", "fraud_flag", "score_a", "score_b", grid).select(
+        "cut", "w", "period", score, "fraud_flag").groupBy("cut", "w", "period", "score").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("fraud_flag").cast("long")).alias("tp"))
+    own = stored(own, "periods")
+    every = prefix_sums(own.groupBy("cut", "w", "score").agg(F.sum("n").alias("n"), F.sum("tp").alias("tp")),
+                        ["cut", "w"], ["score"], ["n", "tp"], descending=True).where("tp > 0").select(
+        "cut", "w", "score", F.col("tp").alias("all_tp"), (F.col("n_before") + F.col("n")).alias("all_n_above"),
+        (F.col("tp_before") + F.col("tp")).alias("all_tp_above"), F.col("tp_total").alias("all_tp_total"))
+    every = stored(every, "thresholds")
+    # No row has period -1: taking it away leaves the AP of all rows.
+    periods = own.where(F.col("cut") == min(cfg.cuts)).select("period").distinct().unionByName(
+        own.sparkSession.createDataFrame([(-1,)], "period int"))
+    marks = every.select("cut", "w", "score").join(F.broadcast(periods)).select(
+        "cut", "w", "period", "score", F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("tp"))
+    running = prefix_sums(own.unionByName(marks).groupBy("cut", "w", "period", "score").agg(F.sum("n").alias("n"), F.sum("tp").alias("tp")),
+                          ["cut", "w", "period"], ["score"], ["n", "tp"], descending=True)
+    rest = every.join(running, ["cut", "w", "score"])
+    above = F.try_divide(F.col("all_tp_above") - F.col("tp_before") - F.col("tp"), F.col("all_n_above") - F.col("n_before") - F.col("n"))
+    gained = F.try_divide(F.col("all_tp") - F.col("tp"), F.col("all_tp_total") - F.col("tp_total"))
+    ap = rest.groupBy("cut", "w", "period").agg(F.coalesce(F.sum(gained * above), F.lit(0.0)).alias("ap"))
+    best = ap.groupBy("cut", "period").agg(F.max("ap").alias("ap")).groupBy("period").agg(
+        (F.sum("ap") / len(cfg.cuts)).alias("mean_ap"))
+    return periods.join(best, "period", "left").select(
+        F.when(F.col("period") >= 0, F.col("period")).alias("period"), F.coalesce("mean_ap", F.lit(0.0)).alias("mean_ap"))
+
+
 def early_stop_from_curves(curves: DataFrame, patience: int = 100,
                            group_cols: tuple[str, ...] = ("cut", "learner")) -> DataFrame:
     """Tree count chosen from a stop-window AP curve with the patience rule.

@@ -77,6 +77,15 @@ def quality_gate(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT) ->
     return E.quality_gate(mean_ap, cfg.gate_bar)
 
 
+def gate_noise(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
+    """How much the score behind the gate varies by chance: its jackknife error over the validation periods."""
+    found = E.ap_without_periods(_scored_validation(LedgerData(spark, folder, cfg)), cfg)
+    without, k = F.when(F.col("period").isNotNull(), F.col("mean_ap")), F.count("period")
+    return found.agg(F.max(F.when(F.col("period").isNull(), F.col("mean_ap"))).alias("mean_ap"),
+                     F.when(k >= 2, F.sqrt((k - 1) * F.var_pop(without))).alias("std_error"), k.alias("n_periods"),
+                     F.min(without).alias("lowest_ap"), F.max(without).alias("highest_ap"))
+
+
 def score_summary(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
     data = LedgerData(spark, folder, cfg)
     return E.score_summary(data.fold_scores).select(
