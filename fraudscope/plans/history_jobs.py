@@ -98,6 +98,17 @@ def fold_history_scalars(spark: SparkSession, folder: str, cfg: RiskConfig = DEF
         F.col("cut").cast("int"), "med", "p_max", "prior")
 
 
+def _risky(spark, folder, cfg) -> DataFrame:
+    """The history's risky rows, for profiles that need no others."""
+    return LedgerData(spark, folder, cfg).risk_history
+
+
+def _recent(spark, folder, cfg, periods: int) -> DataFrame:
+    """The history's last periods, for profiles that need no others."""
+    h = LedgerData(spark, folder, cfg).history
+    return h.where(F.col("period") > P.last_period(h) - periods)
+
+
 def _origin_stats(spark, folder, cfg) -> DataFrame:
     return P.origin_stats(LedgerData(spark, folder, cfg).history, cfg)
 
@@ -136,7 +147,7 @@ def counterparty_degree(spark: SparkSession, folder: str, cfg: RiskConfig = DEFA
 
 
 def origin_risk_profile(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
-    h = LedgerData(spark, folder, cfg).history
+    h = _risky(spark, folder, cfg)
     stats = P.origin_stats(h, cfg).where(F.col("_rows_risk") > 0)
     q75 = P.origin_upper_quartiles(h, cfg).select(O, "orig_op03_q75")
     return stats.join(q75, O, "left").select(
@@ -145,7 +156,7 @@ def origin_risk_profile(spark: SparkSession, folder: str, cfg: RiskConfig = DEFA
 
 
 def dest_risk_profile(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
-    return _dest_stats(spark, folder, cfg).where(F.col("_rows_risk") > 0).select(
+    return P.dest_stats(_risky(spark, folder, cfg), cfg).where(F.col("_rows_risk") > 0).select(
         D, "dest_op03_n", "dest_op03_mean", "dest_op03_std", "dest_op03_sum", "dest_op03_sumsq",
         "dest_op03_bal_mean")
 
@@ -155,31 +166,32 @@ def dest_outflow_profile(spark: SparkSession, folder: str, cfg: RiskConfig = DEF
 
 
 def origin_velocity_long(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
-    return _origin_stats(spark, folder, cfg).where(F.col("_rows_long") > 0).select(
+    return P.origin_stats(_recent(spark, folder, cfg, cfg.window_long), cfg).where(F.col("_rows_long") > 0).select(
         O, "orig_vel_n", "orig_vel_n_ops", "orig_vel_amt_sum", "orig_vel_op03_n", "orig_vel_op03_sum")
 
 
 def origin_velocity_short(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
-    return _origin_stats(spark, folder, cfg).where(F.col("_rows_short_risk") > 0).select(O, "orig_vel5_op03_n")
+    return P.origin_stats(_recent(spark, folder, cfg, cfg.window_short), cfg).where(F.col("_rows_short_risk") > 0).select(
+        O, "orig_vel5_op03_n")
 
 
 def dest_velocity_long(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
-    return _dest_stats(spark, folder, cfg).where(F.col("_rows_long") > 0).select(
+    return P.dest_stats(_recent(spark, folder, cfg, cfg.window_long), cfg).where(F.col("_rows_long") > 0).select(
         D, "dest_vel_n", "dest_vel_amt_sum", "dest_vel_op03_n")
 
 
 def dest_velocity_mid(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
-    return _dest_stats(spark, folder, cfg).where(F.col("_rows_mid") > 0).select(
+    return P.dest_stats(_recent(spark, folder, cfg, cfg.window_mid), cfg).where(F.col("_rows_mid") > 0).select(
         D, "dest_vel10_amt_sum", "dest_vel10_op03_n")
 
 
 def dest_velocity_short(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
-    return _dest_stats(spark, folder, cfg).where(F.col("_rows_short") > 0).select(
+    return P.dest_stats(_recent(spark, folder, cfg, cfg.window_short), cfg).where(F.col("_rows_short") > 0).select(
         D, "dest_vel5_n", "dest_vel5_amt_sum", "dest_vel5_op03_n")
 
 
 def pair_profile(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
-    return P.pair_profile(P.edges(LedgerData(spark, folder, cfg).history, cfg))
+    return P.pair_profile(P.edges(_risky(spark, folder, cfg), cfg))
 
 
 def dest_label_counts(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT) -> DataFrame:

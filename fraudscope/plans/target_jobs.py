@@ -77,7 +77,7 @@ def enrich_dest(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT) ->
 
 def enrich_pair(spark: SparkSession, folder: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
     data = LedgerData(spark, folder, cfg)
-    pair = P.pair_profile(P.edges(data.history, cfg))
+    pair = P.pair_profile(P.edges(data.risk_history, cfg))
     return data.targets.join(pair, [O, D], "left").select("id", *J.PAIR_COLUMNS)
 
 
