@@ -123,6 +123,45 @@ def test_long_lists_do_not_grow_with_their_blocks(spark, monkeypatch):
     assert 0 < rows[1] <= 3 * rows[0]
 
 
+def test_links_from_differences():
+    """Sets given by their differences to a common one are joined as whole sets would be, whichever are known to belong together."""
+    rng = np.random.default_rng(8)
+    common = np.arange(200, dtype=np.uint64)
+    sets = [np.union1d(rng.choice(common, rng.integers(185, 200), replace=False), rng.integers(1000, 10**6, rng.integers(0, 12)).astype(np.uint64)) for _ in range(60)]
+    linked = [[100 * len(np.intersect1d(a, b)) >= 90 * len(np.union1d(a, b)) for b in sets] for a in sets]
+    joined = np.array([100 * len(np.intersect1d(a, common)) >= 90 * len(np.union1d(a, common)) for a in sets])
+    for known in (joined, np.zeros(len(sets), dtype=bool)):
+        want, got = ({k: {k} | {j for j in range(len(sets)) if known[k] and known[j]} for k in range(len(sets))} for _ in range(2))
+        links = ngram_join.exact_forest(np.array([len(s) for s in sets]), [np.setxor1d(s, common) for s in sets], known, 90)
+        assert all(linked[a][b] for a, b in links) and len(links) < len(sets)
+        for groups, pairs in ((want, [(a, b) for a in range(len(sets)) for b in range(a) if linked[a][b]]), (got, links)):
+            for a, b in pairs:
+                both = groups[a] | groups[b]
+                for k in both:
+                    groups[k] = both
+        assert want == got
+
+
+def test_links_grow_with_sets(spark, monkeypatch):
+    """Near copies just under and over the threshold: there are fewer links to check than there are sets, however many lists they share."""
+    rng, links = np.random.default_rng(3), []
+    texts = []
+    for _ in range(400):
+        words = [f"v{k}" for k in range(200)]
+        for place in rng.choice(200, rng.integers(2, 5), replace=False):
+            words[place] = f"e{rng.integers(10**6)}"
+        texts.append(" ".join(words))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    settle = ngram_join._settle
+
+    def counted(differences, *args):
+        links.append(differences.count())
+        return settle(differences, *args)
+
+    monkeypatch.setattr(ngram_join, "_settle", counted)
+    assert ngram_join.similar_groups(table, 3, 90).count() == 400 and links[0] <= 400
+
+
 def test_repeated_passages(docs):
     first, end = {}, 1 << 63
     for doc_id, text, _ in ROWS:
