@@ -274,6 +274,32 @@ def test_transcripts():
     assert transcripts.parse(" \n") == []
 
 
+@pytest.mark.parametrize("turns", [
+    [("user", "how long?"), ("assistant", "Ten minutes.\nNote: let it rest for an hour."), ("user", "thanks"), ("assistant", "Sure.\nNote: cover it.")],
+    [("user", "is this right?\nhost: localhost\nport: 80"), ("assistant", "Yes.")],
+    [("user", "Which is the capital of France?\nA: Paris\nB: Rome"), ("assistant", "A: Paris")],
+])
+def test_words_before_a_colon_stay(turns):
+    """Notes, settings and choices are no speakers. The turns are made up for the test."""
+    text = "\n".join(f"{role.title()}: {own}" for role, own in turns)
+    assert transcripts.parse(text) == turns
+
+
+def test_names_that_come_back_are_speakers():
+    # This talk is made up for the test.
+    assert transcripts.parse("Mira: is it open?\nAssistant: Yes.\nMira: until when?\nAssistant: Six.") == [
+        ("user", "is it open?"), ("assistant", "Yes."), ("user", "until when?"), ("assistant", "Six.")]
+    assert transcripts.parse("Q: why?\nA: because.") == [("user", "why?"), ("assistant", "because.")]
+
+
+def test_transcript_table(spark):
+    """Null texts have no turns, repeated rows come back as often as they stand there, an empty table gives none."""
+    table = spark.createDataFrame([(1, None), (2, "User: hi"), (2, "User: hi"), (None, "")], "conv_id long, text string")
+    found = sorted(((row.conv_id or 0, row.turns, row.chat) for row in transcripts.format_transcripts(table).collect()), key=lambda row: row[0])
+    assert found == [(0, [], ""), (1, [], ""), (2, ["hi"], "<|user|>\nhi"), (2, ["hi"], "<|user|>\nhi")]
+    assert transcripts.format_transcripts(table.limit(0)).count() == 0
+
+
 def test_empty_table(docs):
     none = docs.limit(0)
     for job in (exact_dedup.exact_duplicates, ngram_join.similar_groups, passage_dedup.remove_repeated, mixing.mix_sources,
