@@ -225,8 +225,8 @@ def enriched_targets(targets: DataFrame, snap: ProfileSnapshot, loo: bool = Fals
 def build_features(targets: DataFrame, snap: ProfileSnapshot, loo: bool = False,
                    cfg: RiskConfig = DEFAULT, keep: list[str] | None = None) -> DataFrame:
     """The full feature row of every target: keys, the label if present, 149 features."""
-    df = enriched_targets(targets.select("*", *named(row_features(cfg))), snap, loo, cfg)
-    df = df.select("*", *named(profile_features(cfg)))
+    df = enriched_targets(targets, snap, loo, cfg)    # features follow the joins, which then have fewer columns to move
+    df = df.select("*", *named(row_features(cfg)), *named(profile_features(cfg)))
     df = df.select("*", *named(risk_interactions(cfg)))
     keys = keep or ["id", "period", "operation", "origin_account", "destination_account"]
     label = ["fraud_flag"] if "fraud_flag" in targets.columns else []

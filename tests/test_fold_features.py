@@ -45,3 +45,11 @@ def test_drift_reports_the_stored_rows(spark, data_root, stored_rows):
                 got = [drift.loc[cut, name][f"{side}_{c}"] for c in ("mean", "q25", "median", "q75", "missing")]
                 assert np.allclose(got, want, rtol=1e-9, atol=1e-6), (cut, name, got, want)
 
+
+def test_the_widest_profiles_are_joined_last(spark, data_root):
+    data = LedgerData(spark, f"{data_root}/sf0.001")
+    plan = X.build_features(data.targets, data.snapshot)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join LeftOuter" in line]
+    assert ["origin_account" in line for line in joins] == [False, True, True]
+    below = plan[plan.index(joins[0]):]
+    assert "mismatch_orig" not in below and "amt_ratio_orig" not in below
