@@ -6,7 +6,7 @@ followed by costs an escape, then the context one byte shorter predicts it, leav
 the bytes that the longer one has already ruled out. A text's score is the sum of the
 logarithms over its bytes and one end mark. Counts come from all training texts. Every task
 holds the part of the trie with the most frequent contexts. Bytes after any other context are
-sent to the rest of the trie, in shards, and the sums of their logarithms come back.
+sent to the rest of the trie, in shards, once for each block of texts, and their logarithms come back.
 
 Next to it stands a plain word model, so that a score can be judged against a simple base.
 """
@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ ORDER = 5
 # the others are looked up where they are stored, so the scores do not depend on these numbers.
 SHARED_ENTRIES = 1_000_000
 SHARED_WORDS = 250_000
-# About so many windows are looked up in one task, and so many that no training text had are scored in one.
+# About so many windows are looked up in one task and make up a block of texts, and so many that no training text had are scored in one.
 SHARD_WINDOWS, SHARD_UNSEEN = 1_000_000, 500_000
 # Windows are dealt to shards by their remainder after this prime.
 PRIME = 1_000_003
@@ -232,32 +233,50 @@ def _score_unseen(texts: DataFrame, entries: DataFrame, least: float, shared: Br
     return unseen.groupBy("shard").cogroup(known.groupBy("its_shard")).applyInArrow(score, "key long, score double")
 
 
-def _look_up(scored: DataFrame, scores: DataFrame) -> DataFrame:
-    """For each row of `scored` (row, far: an array of windows) the sum of their `scores` (key, score): row, more."""
-    shards = (scored.agg(F.sum(F.size("far"))).first()[0] or 0) // SHARD_WINDOWS + 1
+def _answers(asked: DataFrame, scores: DataFrame, shards: int) -> DataFrame:
+    """The `scores` (key, score) of the windows that blocks of texts ask for (block, far): block, keys, scores, as arrays.
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A block asks for a window once, however many of its texts hold it, and gets one row from each shard.
+    """
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = np.asarray(batch.column(1).flatten())
-            rows = np.repeat(np.asarray(batch.column(0)), np.asarray(batch.column(1).value_lengths()))
-            shard = keys % PRIME % shards
-            order = np.argsort(shard, kind="stable")
-            at = np.searchsorted(shard[order], np.arange(shards + 1)).astype(np.int32)
-            full = np.flatnonzero(np.diff(at))
-            bounds = pa.array(np.append(at[full], at[-1]).astype(np.int32))
-            yield pa.RecordBatch.from_arrays([pa.array(full), *(pa.ListArray.from_arrays(bounds, pa.array(v[order])) for v in (rows, keys))],
-                                             ["shard", "rows", "keys"])
-
-    def add(sent: pa.Table, known: pa.Table) -> pa.Table:
-        rows, keys = (np.concatenate([np.zeros(0, np.int64), *(chunk.flatten().to_numpy() for chunk in sent[name].chunks)]) for name in ("rows", "keys"))
-        rows, of = np.unique(rows, return_inverse=True)
-        at = KeyTable(known["key"].to_numpy().view(np.uint64)).find(keys.view(np.uint64))
-        return pa.table({"row": rows, "more": np.bincount(of, weights=known["score"].to_numpy()[at], minlength=len(rows))})
-
-    sent = scored.select("row", "far").where(F.size("far") > 0).mapInArrow(deal, "shard long, rows array<long>, keys array<long>")
+            blocks = batch.column(0).to_numpy()
+            ends = np.append(np.flatnonzero(blocks[1:] != blocks[:-1]) + 1, len(blocks)) if len(blocks) else []
+            for start, end in zip([0, *ends[:-1]], ends):
+                keys = np.unique(batch.column(1).slice(start, end - start).flatten().to_numpy())
+                shard = keys % PRIME % shards
+                order = np.argsort(shard, kind="stable")
+                at = np.searchsorted(shard[order], np.arange(shards + 1))
+                full = np.flatnonzero(np.diff(at))
+                lists = pa.ListArray.from_arrays(pa.array(np.append(at[full], at[-1]).astype(np.int32)), pa.array(keys[order]))
+                yield pa.RecordBatch.from_arrays([pa.array(full), pa.array(np.full(len(full), blocks[start])), lists], ["shard", "block", "keys"])
+
+    def answer(sent: pa.Table, known: pa.Table) -> pa.Table:
+        table, values = KeyTable(known["key"].to_numpy().view(np.uint64)), known["score"].to_numpy()
+        keys = [np.asarray(own.values) for own in sent["keys"]]
+        return pa.table({"block": sent["block"], "keys": pa.array(keys, pa.list_(pa.int64())),
+                         "scores": pa.array([values[table.find(own.view(np.uint64))] for own in keys], pa.list_(pa.float64()))})
+
+    sent = asked.select("block", "far").mapInArrow(ask, "shard long, block long, keys array<long>")
     dealt = scores.select((F.col("key") % PRIME % shards).alias("shard"), "key", "score")
-    return (sent.groupBy("shard").cogroup(dealt.groupBy("shard")).applyInArrow(add, "row long, more double")
-            .groupBy("row").agg(F.sum("more").alias("more")))
+    return sent.groupBy("shard").cogroup(dealt.groupBy("shard")).applyInArrow(answer, "block long, keys array<long>, scores array<double>")
+
+
+def _look_up(scored: DataFrame, scores: DataFrame) -> DataFrame:
+    """For each row of `scored` (row, block, far: an array of windows) the sum of their `scores` (key, score): row, more."""
+    asked = scored.select("row", "block", "far").where(F.size("far") > 0)
+    shards = (asked.agg(F.sum(F.size("far"))).first()[0] or 0) // SHARD_WINDOWS + 1
+
+    def add(texts: pa.Table, known: pa.Table) -> pa.Table:
+        keys, values, far = (np.concatenate([np.zeros(0, kind), *(chunk.flatten().to_numpy() for chunk in column.chunks)])
+                             for column, kind in ((known["keys"], np.int64), (known["scores"], float), (texts["far"], np.int64)))
+        keys, first = np.unique(keys, return_index=True)
+        at = KeyTable(keys.view(np.uint64)).find(far.view(np.uint64))
+        of = np.repeat(np.arange(len(texts)), pc.list_value_length(texts["far"]).to_numpy())
+        return pa.table({"row": texts["row"], "more": np.bincount(of, weights=values[first][at], minlength=len(texts))})
+
+    return (asked.groupBy("block").cogroup(_answers(asked, scores, shards).groupBy("block"))
+            .applyInArrow(add, "row long, more double"))
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -286,13 +305,15 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, (keys, logs) = trie.value.trie(), shared.value
-        table, logs = KeyTable(keys), np.append(logs, 0.0)
+        table, logs, asked = KeyTable(keys), np.append(logs, 0.0), 0
         for batch in batches:
             for part in slices(batch.column(2)):
                 windows, begins = byte_windows(part)
                 scores = model.score(windows, in_part=least_total > 0)
                 far = np.isnan(scores)
                 far_at = np.append(0, np.cumsum(far))[begins].astype(np.int32)
+                block = (asked + far_at[:-1].astype(np.int64)) // SHARD_WINDOWS
+                asked += int(far_at[-1])
                 hashes, at = word_hashes(part)
                 found = table.find(hashes)
                 rare = found < 0
@@ -302,12 +323,14 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                     pa.array(np.diff(at).astype(np.int64) + 1), pa.array(per_text(~rare, at)), pa.array(per_text(logs[found], at)),
                     pa.array(per_text(np.where(far, 0.0, scores), begins)),
                     pa.ListArray.from_arrays(pa.array(rare_at), pa.array(hashes[rare].view(np.int64))),
-                    pa.ListArray.from_arrays(pa.array(far_at), pa.array(windows[far].view(np.int64)))],
-                    ["doc_id", "held_out", "n_tokens", "known", "logs", "score", "rare", "far"])
+                    pa.ListArray.from_arrays(pa.array(far_at), pa.array(windows[far].view(np.int64))),
+                    pa.array(block)],
+                    ["doc_id", "held_out", "n_tokens", "known", "logs", "score", "rare", "far", "block"])
 
     scored = keep(docs.mapInArrow(score, "doc_id long, held_out boolean, n_tokens long, known long, logs double, score double, "
-                                         "rare array<long>, far array<long>")
-                  .withColumn("row", F.monotonically_increasing_id()), "scores")
+                                         "rare array<long>, far array<long>, block long")
+                  .withColumn("row", F.monotonically_increasing_id())
+                  .withColumn("block", F.shiftleft(F.spark_partition_id().cast("long"), 32) + F.col("block")), "scores")
     rare = (scored.select("row", F.explode("rare").alias("key")).join(word_counts.where(F.col("n") <= least), "key")
             .groupBy("row").agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs")))
     if least_total > 0:

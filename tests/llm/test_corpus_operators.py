@@ -241,6 +241,17 @@ def test_scores_do_not_depend_on_the_shared_part(docs, monkeypatch):
     assert sorted(row.score for row in ppm.score_texts(docs, held_out).collect()) == pytest.approx(want, rel=1e-9)
 
 
+def test_windows_are_answered_once_for_a_block(spark):
+    """However many texts ask for the same windows, a shard answers their block in one row."""
+    windows = list(range(0, 4000, 7))
+    scores = spark.createDataFrame([(key, -key / 8) for key in windows], "key long, score double")
+    texts = [(row, row // 100, windows[row % 50:]) for row in range(200)]
+    scored = ppm.keep(spark.createDataFrame([*texts, (200, 1, [])], "row long, block long, far array<long>").coalesce(1))
+    answers = ppm._answers(scored, scores, 5).collect()
+    assert len(answers) == 2 * 5 and sum(len(row["keys"]) for row in answers) == 2 * len(windows)
+    assert {row.row: row.more for row in ppm._look_up(scored, scores).collect()} == {row: -sum(far) / 8 for row, _, far in texts}
+
+
 def test_quality_rules(docs):
     clean = "\n".join(" ".join(f"word{k}n{j}" for k in range(12)) + "." for j in range(8))
     assert not quality_rules.line_fails(b"A plain sentence stands here.")
