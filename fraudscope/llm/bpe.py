@@ -24,9 +24,9 @@ from fraudscope.llm.tables import keep, sized, text_hash
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Words sent to every task: at most so many, none longer than so many bytes.
-SHARED_WORDS, SHARED_BYTES = 500_000, 48
+SHARED_WORDS, SHARED_BYTES = 250_000, 48
 # A task hands on its word counts when it holds this many distinct words.
-COUNTED_WORDS = 300_000
+COUNTED_WORDS = 150_000
 # Bytes of the number of tokens that stands before a word's ids.
 COUNT_BYTES = 8
 
@@ -102,13 +102,14 @@ def encode(docs: DataFrame, tokens: list[bytes], pattern: str = PATTERN, digests
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_hash().alias("text_hash"), "text")
     coded = keep(encode_words(keep(count_words(docs, pattern), "words"), tokens), "coded-words")
     frequent = _frequent(coded).select("word", "ids").toArrow()
-    shared = context.broadcast((frequent["word"].to_pylist(), frequent["ids"].to_pylist()))
+    # Tasks look words up in this table as it is: a worker holds it once, and no task builds its own.
+    shared = context.broadcast({word: ids[COUNT_BYTES:] for word, ids in zip(frequent["word"].to_pylist(), frequent["ids"].to_pylist())})
     token_bytes = context.broadcast(tokens)
 
     def missing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import regex
 
-        split, known = regex.compile(pattern).findall, set(shared.value[0])
+        split, known = regex.compile(pattern).findall, shared.value
         for batch in batches:
             ids, hashes, places, words = [], [], [], []
             for doc_id, key, text in zip(*(column.to_pylist() for column in batch.columns)):
@@ -134,7 +135,7 @@ def encode(docs: DataFrame, tokens: list[bytes], pattern: str = PATTERN, digests
 
         split, table, names = regex.compile(pattern).findall, token_bytes.value, list(map(str, range(len(token_bytes.value))))
         kind = id_type(table)
-        known = {word: ids[COUNT_BYTES:] for word, ids in zip(*shared.value)}.get
+        known = shared.value.get
         for batch in batches:
             sizes, first, second = [], [], []
             for text, rare in zip(batch.column(1), batch.column(2)):

@@ -7,7 +7,7 @@ weight vector. A score is the dot product of the weights with the text's n-gram
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,13 +40,15 @@ def features(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     shape = span_hash(prefix_hash(shape_bytes[new]), place[starts], place[ends]) ^ np.uint64(1)
     repeat = np.zeros(len(word), dtype=bool)
     np.equal(word[1:], word[:-1], out=repeat[1:])
-    repeat[at[:-1][at[:-1] < len(word)]] = False
+    # A text's first word has none before it, whatever text stands before this one.
+    opening = at[:-1][at[:-1] < len(word)]
+    repeat[opening] = False
     shape[repeat] = REPEAT
     grams = np.empty((4, len(word)), dtype=np.uint64)
     grams[0], grams[1] = word, shape
     for k, single in ((2, word), (3, shape)):
-        grams[k, :1] = 0
         grams[k, 1:] = mix(single[:-1] * np.uint64(3) + single[1:] * np.uint64(k * 2 + 5))
+        grams[k, opening] = 0
     slots = (grams >> np.uint64(64 - BITS)).astype(np.int64)
     for a, b in zip(at[:-1].tolist(), at[1:].tolist()):
         own = slots[:, a:b].ravel()
@@ -59,11 +61,31 @@ def features(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield own, np.zeros(0)
 
 
+class Examples:
+    """The n-grams of many texts, held in a few long arrays: (slots, shares) of each text on every pass.
+
+    A Python worker gives the memory of long arrays back once they are done with, but not that of many small ones.
+    """
+
+    def __init__(self) -> None:
+        self.parts: list[tuple[np.ndarray, np.ndarray, list[int]]] = []
+
+    def add(self, texts: Texts) -> None:
+        found = list(features(texts))
+        ends = np.cumsum([0, *(len(slots) for slots, _ in found)]).tolist()
+        self.parts.append((np.concatenate([slots.astype(np.int32) for slots, _ in found]), np.concatenate([shares for _, shares in found]), ends))
+
+    def __iter__(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for slots, shares, ends in self.parts:
+            for a, b in zip(ends[:-1], ends[1:]):
+                yield slots[a:b], shares[a:b]
+
+
 def _probability(z: float) -> float:
     return 1 / (1 + np.exp(-np.clip(z, -35, 35)))
 
 
-def fit(examples: list[tuple[np.ndarray, np.ndarray]], labels: list[int], epochs: int = EPOCHS) -> np.ndarray:
+def fit(examples: Iterable[tuple[np.ndarray, np.ndarray]], labels: list[int], epochs: int = EPOCHS) -> np.ndarray:
     """Weights after `epochs` passes of per-coordinate updates; the last one is the intercept."""
     z, n = np.zeros((1 << BITS) + 1), np.zeros((1 << BITS) + 1)
 
@@ -87,10 +109,10 @@ def train(docs: DataFrame, marks: DataFrame, train_docs: int = TRAIN_DOCS) -> np
     Only their texts move. Without labelled rows all weights are zero and every score is 0.5.
     """
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        examples, labels = [], []
+        examples, labels = Examples(), []
         for batch in batches:
             for texts in slices(batch.column(0)):
-                examples.extend(features(texts))
+                examples.add(texts)
             labels.extend(batch.column(1).to_pylist())
         yield pa.RecordBatch.from_pydict({"weights": [fit(examples, labels).astype(np.float32).tobytes()]})
 

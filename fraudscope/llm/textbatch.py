@@ -8,8 +8,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-# Texts are worked on in slices of about this many bytes, so memory stays flat whatever a batch holds.
-SLICE_BYTES = 2 << 20
+# Texts are worked on in slices of about this many bytes, so memory stays flat whatever a batch holds. A Python worker
+# keeps some 100 times as much for its arrays, also between tasks.
+SLICE_BYTES = 512 << 10
 MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 _rng = np.random.default_rng(20240607)
 BYTE_VALUE = _rng.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

@@ -3,6 +3,8 @@
 import hashlib
 import os
 import re
+import subprocess
+import sys
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -262,6 +264,32 @@ def test_quality_rules(docs):
     assert found[4].n_words == 0 and found[4].base_failed
 
 
+def test_features_do_not_depend_on_the_text_before():
+    def found(*texts):
+        return [(slots.tolist(), shares.tolist()) for slots, shares in quality_classifier.features(next(ppm.slices(pa.array(texts))))]
+
+    assert found("one two", "", "three four three")[2] == found("three four three")[0]
+
+
+def test_workers_give_memory_back_after_learning():
+    """What a Python worker still holds counts against the tasks that follow."""
+    code = """if True:
+        import pyarrow as pa
+        from fraudscope.llm.quality_classifier import Examples
+        from fraudscope.llm.textbatch import slices
+
+        def held():
+            return int(open("/proc/self/statm").read().split()[1]) * 4096 >> 20
+
+        before, examples = held(), Examples()
+        for texts in slices(pa.array([" ".join(f"w{k * j % 9973}" for j in range(300)) for k in range(1, 8001)])):
+            examples.add(texts)
+        del examples, texts
+        print(held() - before)
+    """
+    assert int(subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True).stdout) < 175
+
+
 def test_classifier_tells_held_out_rows(spark):
     rows = [(k, " ".join(f"{'good' if k % 3 else 'bad!!'}{(k * j) % 17}" for j in range(40)), int(k % 3 > 0)) for k in range(400)]
     table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
