@@ -48,7 +48,7 @@ def features(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     grams[0], grams[1] = word, shape
     for k, single in ((2, word), (3, shape)):
         grams[k, 1:] = mix(single[:-1] * np.uint64(3) + single[1:] * np.uint64(k * 2 + 5))
-        grams[k, opening] = 0
+        grams[k, opening] = mix(single[opening] * np.uint64(k * 2 + 5))
     slots = (grams >> np.uint64(64 - BITS)).astype(np.int64)
     for a, b in zip(at[:-1].tolist(), at[1:].tolist()):
         own = slots[:, a:b].ravel()
