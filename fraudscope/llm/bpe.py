@@ -1,10 +1,9 @@
-"""Byte-level BPE encoding and decoding with each distinct word encoded once.
+"""Byte-level BPE encoding and decoding with each frequent word encoded once.
 
 Texts are split into words by the tokenizer's pattern. The distinct words of the whole
-table are counted in a shuffle, and each is encoded once. The ids come back in two ways.
-The most frequent words, of bounded number and length, go to every task as one table. All
-others are sent out with their positions, joined to their ids, and gathered per document.
-A last pass puts all ids in order by position. Decoding looks ids up in the token-byte table.
+table are counted in a shuffle. The most frequent ones, of bounded number and length, are
+encoded once and go to every task as one table. A task encodes all other words where they
+stand, so no text and no position is ever sent. Decoding looks ids up in the token-byte table.
 """
 
 from __future__ import annotations
@@ -12,23 +11,20 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections import Counter
-from collections.abc import Iterator
-from itertools import repeat
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudscope.llm.tables import keep, sized, text_hash
+from fraudscope.llm.tables import keep
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Words sent to every task: at most so many, none longer than so many bytes.
 SHARED_WORDS, SHARED_BYTES = 250_000, 48
 # A task hands on its word counts when it holds this many distinct words.
 COUNTED_WORDS = 150_000
-# Bytes of the number of tokens that stands before a word's ids.
-COUNT_BYTES = 8
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -60,35 +56,38 @@ def count_words(docs: DataFrame, pattern: str) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def encode_words(words: DataFrame, tokens: list[bytes]) -> DataFrame:
-    """`words` (word, n) with `ids`: how many tokens the word has in COUNT_BYTES bytes, then their ids as numbers of type `id_type`."""
+def word_coder(tokens: list[bytes]) -> Callable[[str], bytes]:
+    """From a word (one match of the pattern, taken whole) to its ids as numbers of type `id_type`."""
+    import tiktoken
+
     kind = id_type(tokens)
+    coder = tiktoken.Encoding("words", pat_str=r"(?s:.+)", mergeable_ranks={token: rank for rank, token in enumerate(tokens)},
+                              special_tokens={})
+    return lambda word: np.array(coder.encode_ordinary(word), dtype=kind).tobytes()
+
+
+def encode_words(words: DataFrame, tokens: list[bytes]) -> DataFrame:
+    """Each `word` with its `ids`."""
     shared = words.sparkSession.sparkContext.broadcast(tokens)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-
-        ranks = {token: rank for rank, token in enumerate(shared.value)}
-        # The pattern takes each word whole.
-        coder = tiktoken.Encoding("words", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+        code = word_coder(shared.value)
         for batch in batches:
-            coded = map(coder.encode_ordinary, batch.column(0).to_pylist())
-            ids = [len(own).to_bytes(COUNT_BYTES, "little") + np.array(own, dtype=kind).tobytes() for own in coded]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(ids, pa.binary())], ["word", "n", "ids"])
+            ids = pa.array(map(code, batch.column(0).to_pylist()), pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["word", "ids"])
 
-    return words.mapInArrow(encode, "word string, n long, ids binary")
+    return words.select("word").mapInArrow(encode, "word string, ids binary")
 
 
-def _frequent(coded: DataFrame) -> DataFrame:
+def _frequent(words: DataFrame) -> DataFrame:
     """The short words that occur most often, at most SHARED_WORDS of them."""
-    short = coded.where(F.octet_length("word") <= SHARED_BYTES)
-    total = short.count()
+    total = words.count()
     if total <= SHARED_WORDS:
-        return short
+        return words
     # Aim a little lower: the percentile is approximate to one part in 10,000.
     share = 1 - 0.99 * SHARED_WORDS / total
-    least = short.agg(F.percentile_approx("n", share, 10_000)).first()[0]
-    return short.where(F.col("n") > least)
+    least = words.agg(F.percentile_approx("n", share, 10_000)).first()[0]
+    return words.where(F.col("n") > least)
 
 
 def encode(docs: DataFrame, tokens: list[bytes], pattern: str = PATTERN, digests: bool = False) -> DataFrame:
@@ -99,54 +98,24 @@ def encode(docs: DataFrame, tokens: list[bytes], pattern: str = PATTERN, digests
     `ids`. Null texts count as empty and have no tokens. Repeated rows each get their row.
     """
     context = docs.sparkSession.sparkContext
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_hash().alias("text_hash"), "text")
-    coded = keep(encode_words(keep(count_words(docs, pattern), "words"), tokens), "coded-words")
-    frequent = _frequent(coded).select("word", "ids").toArrow()
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    # A word that occurs once gains nothing from being shared.
+    repeated = keep(count_words(docs, pattern).where((F.col("n") > 1) & (F.octet_length("word") <= SHARED_BYTES)), "words")
+    frequent = encode_words(_frequent(repeated), tokens).toArrow()
     # Tasks look words up in this table as it is: a worker holds it once, and no task builds its own.
-    shared = context.broadcast({word: ids[COUNT_BYTES:] for word, ids in zip(frequent["word"].to_pylist(), frequent["ids"].to_pylist())})
+    shared = context.broadcast(dict(zip(frequent["word"].to_pylist(), frequent["ids"].to_pylist())))
     token_bytes = context.broadcast(tokens)
 
-    def missing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import regex
-
-        split, known = regex.compile(pattern).findall, shared.value
-        for batch in batches:
-            ids, hashes, places, words = [], [], [], []
-            for doc_id, key, text in zip(*(column.to_pylist() for column in batch.columns)):
-                rare = [(k, word) for k, word in enumerate(split(text or "")) if word not in known]
-                ids.extend(repeat(doc_id, len(rare)))
-                hashes.extend(repeat(key, len(rare)))
-                places.extend(k for k, _ in rare)
-                words.extend(word for _, word in rare)
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(hashes, pa.int64()),
-                                              pa.array(places, pa.int32()), pa.array(words, pa.string())],
-                                             ["doc_id", "text_hash", "place", "word"])
-
-    sent = docs.mapInArrow(missing, "doc_id long, text_hash long, place int, word string")
-    back = sent.join(coded.select("word", "ids"), "word")
-    # One binary per document holds the ids of its other words, in order of position.
-    in_order = F.aggregate(F.array_sort(F.collect_set(F.struct("place", "ids"))), F.lit(b""), lambda joined, word: F.concat(joined, word["ids"]))
-    gathered = sized(keep(back.groupBy("doc_id", "text_hash").agg(in_order.alias("rare"))
-                          .select(F.col("doc_id").alias("its_id"), F.col("text_hash").alias("its_hash"), "rare"), "rare-words"), 64 << 20)
-    match = docs["doc_id"].eqNullSafe(gathered["its_id"]) & (docs["text_hash"] == gathered["its_hash"])
-
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import regex
 
         split, table, names = regex.compile(pattern).findall, token_bytes.value, list(map(str, range(len(token_bytes.value))))
         kind = id_type(table)
-        known = shared.value.get
+        known, code = shared.value.get, word_coder(table)
         for batch in batches:
             sizes, first, second = [], [], []
-            for text, rare in zip(batch.column(1), batch.column(2)):
-                parts = list(map(known, split(text.as_py() or "")))
-                others, at = rare.as_py() or b"", 0
-                for place in [k for k, part in enumerate(parts) if part is None]:
-                    first_id = at + COUNT_BYTES
-                    end = first_id + int.from_bytes(others[at:first_id], "little") * kind.itemsize
-                    parts[place] = others[first_id:end]
-                    at = end
-                ids = np.frombuffer(b"".join(parts), dtype=kind)
+            for text in batch.column(1):
+                ids = np.frombuffer(b"".join([known(word) or code(word) for word in split(text.as_py() or "")]), dtype=kind)
                 sizes.append(len(ids))
                 if digests:
                     numbers = ids.tolist()
@@ -160,7 +129,7 @@ def encode(docs: DataFrame, tokens: list[bytes], pattern: str = PATTERN, digests
             yield pa.RecordBatch.from_pydict(columns)
 
     kinds = "ids_sha256 string, decoded_sha256 string" if digests else "ids array<int>"
-    return docs.join(gathered, match, "left").select("doc_id", "text", "rare").mapInArrow(assemble, f"doc_id long, n_tokens long, {kinds}")
+    return docs.mapInArrow(assemble, f"doc_id long, n_tokens long, {kinds}")
 
 
 def decode(encoded: DataFrame, tokens: list[bytes]) -> DataFrame:

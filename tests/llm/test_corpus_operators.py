@@ -219,6 +219,13 @@ def test_tokens_of_one_very_long_word(spark):
     assert found[1].n_tokens == len(text) + 4 and bytes(found[1].ids) == (text + " end").encode() and bytes(found[2].ids) == b"end"
 
 
+def test_texts_are_tokenised_where_they_stand(docs, monkeypatch):
+    monkeypatch.setattr(bpe, "SHARED_WORDS", 5)
+    monkeypatch.setattr(bpe, "SHARED_BYTES", 3)
+    plan = bpe.encode(docs, [bytes([k]) for k in range(256)])._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+
+
 def test_next_byte_probabilities_add_up(docs):
     counts = ppm.keep(ppm.count_corpus(docs.where("doc_id != 11").select("text")))
     trie = ppm.build_trie(ppm.trie_entries(counts.where(F.col("kind") == ppm.BYTES)).toArrow()).ready()
