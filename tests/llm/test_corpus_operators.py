@@ -219,9 +219,10 @@ def test_tokens_of_one_very_long_word(spark):
     assert found[1].n_tokens == len(text) + 4 and bytes(found[1].ids) == (text + " end").encode() and bytes(found[2].ids) == b"end"
 
 
-def test_texts_are_tokenised_where_they_stand(docs, monkeypatch):
+def test_texts_are_tokenised_where_they_stand(spark, monkeypatch):
     monkeypatch.setattr(bpe, "SHARED_WORDS", 5)
     monkeypatch.setattr(bpe, "SHARED_BYTES", 3)
+    docs = spark.createDataFrame([(1, "a word and a longer word"), (2, None)], "doc_id long, text string")
     plan = bpe.encode(docs, [bytes([k]) for k in range(256)])._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Join" not in plan
 
