@@ -6,7 +6,7 @@ the counts are aggregated. Lines whose estimate is near the threshold are counte
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudscope.llm.tables import keep, sized, text_hash, text_or_empty
@@ -26,23 +26,29 @@ def boilerplate_lines(lines: DataFrame, sites: int) -> DataFrame:
     return clear.union(exact)
 
 
+def line_hashes(lines: str) -> Column:
+    """A hash of each line without the white space around it, null for a blank one."""
+    bare = F.transform(lines, lambda line: F.btrim(line, F.lit(" \t\n\v\f\r")))
+    return F.transform(bare, lambda line: F.when(line != "", F.xxhash64(line)))
+
+
 def remove_boilerplate(docs: DataFrame, site: str = "source", sites: int = 8) -> DataFrame:
     """One row per document: doc_id, n_lines, n_removed, cleaned.
 
     Lines are compared without the white space around them; blank lines always stay. A null
     site counts as a site of its own. A null text is empty and has no lines.
     """
-    trimmed = F.split(text_or_empty(), "\n")
-    bare = lambda line: F.regexp_replace(line, r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "")
-    rows = docs.select("doc_id", F.coalesce(F.col(site).cast("string"), F.lit("\0")).alias("site"), text_hash().alias("text_hash"),
-                       F.transform(trimmed, lambda line: F.when(bare(line) != "", F.xxhash64(bare(line)))).alias("hashes"))
-    lines = rows.select("doc_id", "text_hash", "site", F.explode("hashes").alias("line")).where("line is not null")
+    marked = docs.select("doc_id", text_hash().alias("text_hash"), F.coalesce(F.col(site).cast("string"), F.lit("\0")).alias("site"),
+                         F.split(text_or_empty(), "\n").alias("lines"))
+    marked = marked.withColumn("hashes", line_hashes("lines"))
+    # The hashes are stored, as several steps read them and splitting the texts is most of the work.
+    lines = keep(marked.drop("lines"), "line-hashes").select("doc_id", "text_hash", "site", F.explode("hashes").alias("line")).where("line is not null")
     common = sized(keep(boilerplate_lines(lines.select("line", "site"), sites), "boilerplate"))
     found = sized(keep(lines.join(common, "line").groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("common"))
                        .select(F.col("doc_id").alias("its_id"), F.col("text_hash").alias("its_hash"), "common"), "lines-to-remove"))
-    own = docs.select("doc_id", text_hash().alias("text_hash"), trimmed.alias("lines"))
-    match = own["doc_id"].eqNullSafe(found["its_id"]) & (own["text_hash"] == found["its_hash"])
-    stays = F.filter("lines", lambda line: F.col("common").isNull() | ~F.array_contains("common", F.xxhash64(bare(line))) | (bare(line) == ""))
-    full = F.size(F.filter("lines", lambda line: bare(line) != ""))
-    return (own.join(found, match, "left").withColumn("stays", stays)
-            .select("doc_id", full.alias("n_lines"), (F.size("lines") - F.size("stays")).alias("n_removed"), F.array_join("stays", "\n").alias("cleaned")))
+    match = marked["doc_id"].eqNullSafe(found["its_id"]) & (marked["text_hash"] == found["its_hash"])
+    is_common = lambda place: F.coalesce(F.array_contains("common", F.get("hashes", place)), F.lit(False))
+    stays = F.when(F.col("common").isNull(), F.col("lines")).otherwise(F.filter("lines", lambda line, place: ~is_common(place)))
+    return (marked.join(found, match, "left").withColumn("stays", stays)
+            .select("doc_id", F.size(F.array_compact("hashes")).alias("n_lines"), (F.size("lines") - F.size("stays")).alias("n_removed"),
+                    F.array_join("stays", "\n").alias("cleaned")))

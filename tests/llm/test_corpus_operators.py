@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fraudscope.llm import bpe, exact_dedup, line_dedup, mixing, ngram_join, passage_dedup, ppm, quality_classifier, quality_rules, transcripts
+from fraudscope.llm import bpe, exact_dedup, line_dedup, mixing, ngram_join, passage_dedup, ppm, quality_classifier, quality_rules, tables, transcripts
 from pyspark.sql import functions as F
 
 PASSAGE = "this passage of well over fifty bytes stands in several of the documents."
@@ -315,6 +315,21 @@ def test_boilerplate_lines(spark):
     assert found[0].cleaned == "own 0\nrare" and found[12].n_removed == 1 and found[51].n_lines == 0
 
 
+def test_boilerplate_steps_share_stored_line_hashes(spark, monkeypatch):
+    """Texts are split into lines once to find what to remove. White space around a line doesn't count, blank lines stay."""
+    splits = []
+
+    def keep(df, label="step"):
+        splits.append("split(" in df._jdf.queryExecution().optimizedPlan().toString())
+        return tables.keep(df, label)
+
+    monkeypatch.setattr(line_dedup, "keep", keep)
+    rows = [(k, f"own {k}\n \u00a0\n\n\t\x0b everywhere{' ' * k}\x0c\r\n \t", f"s{k}") for k in range(9)]
+    found = {row.doc_id: row for row in line_dedup.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert sum(splits) == 1
+    assert (found[3].n_lines, found[3].n_removed, found[3].cleaned) == (3, 2, "own 3\n\n \t")
+
+
 def test_transcripts():
     text = "User: hello there?\nAssistant: hi.\nmore\n\nSpeaker: and now?\nAI: done."
     assert transcripts.parse(text) == [("user", "hello there?"), ("assistant", "hi.\nmore"), ("user", "and now?"), ("assistant", "done.")]
